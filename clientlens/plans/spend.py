@@ -76,3 +76,83 @@ def run_dedupe_sales_facts(spark: SparkSession, sales_path: str, out_path: str,
     write_parquet(deduped, out_path, num_files)
     written = spark.read.parquet(out_path)
     return written.agg(F.sum(F.col("copies") - 1).alias("removed")).first()["removed"] or 0
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the spend jobs return, used by the tests to check the Spark plans.
+
+YEARLY_SPEND_SQL = """
+SELECT SalesCustomerID,
+       CAST(year(transaction_datetime) AS INTEGER) AS year,
+       SUM(sales_amt) AS spend_per_year
+FROM sales_facts
+WHERE SalesCustomerID IS NOT NULL AND sales_amt > 0
+GROUP BY 1, 2
+"""
+
+PEAK_SPEND_SQL = f"""
+SELECT SalesCustomerID, MAX(spend_per_year) AS max_spend
+FROM ({YEARLY_SPEND_SQL}) y
+GROUP BY 1
+"""
+
+SPEND_THRESHOLD_2017_SQL = f"""
+WITH v AS (SELECT spend_per_year AS s FROM ({YEARLY_SPEND_SQL}) y WHERE year = 2017),
+     r AS (SELECT s, cume_dist() OVER (ORDER BY s) AS cd FROM v)
+SELECT CAST(MIN(s) AS DOUBLE) AS upper_threshold FROM r WHERE cd >= 0.8
+"""
+
+PURCHASE_SCORES_2017_SQL = f"""
+WITH p AS ({PEAK_SPEND_SQL}),
+     v AS (SELECT spend_per_year AS s FROM ({YEARLY_SPEND_SQL}) y WHERE year = 2017),
+     r AS (SELECT s, cume_dist() OVER (ORDER BY s) AS cd FROM v),
+     t AS (SELECT MIN(s) AS t FROM r WHERE cd >= 0.8),
+     c AS (SELECT p.SalesCustomerID, p.max_spend, t.t,
+                  CAST(round(p.max_spend * 100) AS HUGEINT) * 100 AS a,
+                  CAST(round(t.t * 100) AS HUGEINT) AS b
+           FROM p CROSS JOIN t),
+     d AS (SELECT *, a // b AS q, a % b AS rem FROM c)
+SELECT SalesCustomerID, max_spend,
+       CASE WHEN max_spend >= t THEN 1.0
+            ELSE CAST(CASE WHEN 2 * rem > b THEN q + 1
+                           WHEN 2 * rem < b THEN q
+                           WHEN q % 2 = 1 THEN q + 1 ELSE q END AS DOUBLE) / 100.0
+       END AS purch_score
+FROM d
+"""
+
+TOP_SPENDERS_SQL = f"""
+SELECT SalesCustomerID, max_spend, CAST(rank AS INTEGER) AS rank
+FROM (SELECT *, row_number() OVER (ORDER BY max_spend DESC, SalesCustomerID ASC) AS rank
+      FROM ({PEAK_SPEND_SQL}) p) r
+WHERE rank <= 100
+"""
+
+LATE_SALES_BY_YEAR_SQL = """
+SELECT CAST(year(transaction_datetime) AS INTEGER) AS year,
+       COUNT(*) FILTER (WHERE year(load_ts) > year(transaction_datetime)) AS late_rows,
+       COALESCE(SUM(sales_amt) FILTER (WHERE year(load_ts) > year(transaction_datetime)
+                                         AND SalesCustomerID IS NOT NULL AND sales_amt > 0), 0) AS late_spend
+FROM sales_facts
+GROUP BY 1
+"""
+
+ORPHAN_SALES_SQL = """
+SELECT SalesCustomerID, COUNT(*) AS transactions, SUM(sales_amt) AS total_amt
+FROM sales_facts s
+WHERE SalesCustomerID IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM customer_records c WHERE c.CustomerID = s.SalesCustomerID)
+GROUP BY 1
+"""
+
+DEDUPED_SALES_SQL = """
+SELECT transaction_id, any_value(SalesCustomerID) AS SalesCustomerID,
+       any_value(transaction_datetime) AS transaction_datetime, any_value(sales_amt) AS sales_amt,
+       any_value(load_ts) AS load_ts, COUNT(*) AS copies
+FROM sales_facts
+GROUP BY 1
+"""
+
+SALES_WITH_YEAR_SQL = """
+SELECT *, CAST(year(transaction_datetime) AS INTEGER) AS year FROM sales_facts
+"""
