@@ -43,9 +43,17 @@ def spark(scratch):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def sf_dir() -> str:
-    return sample_dir("sf0.01")
+def _samples() -> list[str]:
+    # sf0.01 and, when present, the small copy with nulls, repeated rows and repeated keys.
+    names = ["sf0.01"]
+    if os.path.isdir(sample_dir("odd")):
+        names.append("odd")
+    return names
+
+
+@pytest.fixture(scope="session", params=_samples())
+def sf_dir(request) -> str:
+    return sample_dir(request.param)
 
 
 @pytest.fixture(scope="session")
