@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections import Counter
 
 import pandas as pd
 import pytest
 
 from clientlens.plans import cleansing, gender
+from tests import brute
 from tests.helpers import assert_same_rows
 
 
 @pytest.fixture(scope="module")
-def lexicons(duck):
-    files = dict(duck.sql("SELECT file_name, body FROM lookup_files").fetchall())
-    names = json.loads(files["first_names.json"])
-    nicknames = json.loads(files["nicknames.json"])
-    titles = json.loads(files["salutations.json"])
-    by_gender = {g: {t for tier in titles.values() for t in tier.get(g, [])} for g in ("m", "f")}
-    return names, nicknames, by_gender
+def lex(duck) -> brute.Lexicons:
+    return brute.load(duck)
 
 
 @pytest.fixture(scope="module")
@@ -28,89 +22,40 @@ def cleaned(duck) -> pd.DataFrame:
     return duck.sql(cleansing.CLEAN_CONTACT_FIELDS_SQL).to_arrow_table().to_pandas()
 
 
-def longest(tokens):
-    return min(tokens, key=lambda t: (-len(t), t))
-
-
-def from_title(salutation, by_gender):
-    if salutation in by_gender["m"]:
-        return "m"
-    if salutation in by_gender["f"]:
-        return "f"
-    return None
-
-
-def name_tokens(first):
-    return [t for t in re.split(r"[\s\-]+", first) if t]
-
-
-def from_first_name(first, names, nicknames):
-    if first is None:
-        return None
-    kept = [t for t in name_tokens(first) if t in names or t in nicknames]
-    if not kept:
-        return None
-    t = longest(kept)
-    if t in names:
-        return names[t]
-    full = [n for n in nicknames[t] if n in names]
-    return names[longest(full)] if full else None
-
-
-def from_email(email, names, nicknames):
-    if not email:
-        return None
-    tokens = [t.strip() for t in re.split(r"[_.\-]", email)]
-    tokens = [t for t in tokens if t]
-    known = [t for t in tokens if t in names]
-    if known and names[longest(known)] != "u":
-        return names[longest(known)]
-    nicks = [t for t in tokens if t in nicknames]
-    if nicks:
-        t = longest(nicks)
-        if names.get(t, "u") != "u":
-            return names[t]
-    return None
-
-
-def test_gender_from_title(spark, sf_dir, lexicons, cleaned):
+def test_gender_from_title(spark, sf_dir, lex, cleaned):
     got = gender.gender_from_title(spark, sf_dir).toPandas()
-    rows = [(s, from_title(s, lexicons[2])) for s in sorted(set(cleaned["Salutation"]))]
+    rows = [(s, brute.from_title(s, lex)) for s in sorted(set(cleaned["Salutation"]))]
     assert_same_rows(got, pd.DataFrame(rows, columns=got.columns))
 
 
-def test_gender_from_first_name(spark, sf_dir, lexicons, cleaned):
+def test_gender_from_first_name(spark, sf_dir, lex, cleaned):
     got = gender.gender_from_first_name(spark, sf_dir).toPandas()
     firsts = sorted({f for f in cleaned["FirstName"] if f is not None})
-    rows = [(f, from_first_name(f, lexicons[0], lexicons[1])) for f in firsts]
+    rows = [(f, brute.from_first_name(f, lex)) for f in firsts]
     assert_same_rows(got, pd.DataFrame(rows, columns=got.columns))
 
 
-def test_gender_from_email(spark, sf_dir, lexicons, cleaned):
+def test_gender_from_email(spark, sf_dir, lex, cleaned):
     got = gender.gender_from_email(spark, sf_dir).toPandas()
-    rows = [(e, from_email(e, lexicons[0], lexicons[1])) for e in sorted(set(cleaned["EmailAddress"]))]
+    rows = [(e, brute.from_email(e, lex)) for e in sorted(set(cleaned["EmailAddress"]))]
     assert_same_rows(got, pd.DataFrame(rows, columns=got.columns))
 
 
-def _resolved(cleaned, lexicons):
-    names, nicknames, by_gender = lexicons
-    out = []
-    for s, f, e in cleaned[["Salutation", "FirstName", "EmailAddress"]].itertuples(index=False):
-        votes = [from_title(s, by_gender), from_first_name(f, names, nicknames), from_email(e, names, nicknames)]
-        out.append(next((v for v in votes if v is not None), None))
-    return out
+def _resolved(cleaned, lex):
+    rows = cleaned[["Salutation", "FirstName", "EmailAddress"]].itertuples(index=False)
+    return [brute.resolve_gender(s, f, e, lex) for s, f, e in rows]
 
 
-def test_resolve_customer_gender(spark, sf_dir, lexicons, cleaned):
+def test_resolve_customer_gender(spark, sf_dir, lex, cleaned):
     got = gender.resolve_customer_gender(spark, sf_dir).toPandas()
-    expected = pd.DataFrame({"CustomerID": cleaned["CustomerID"], "Gender": _resolved(cleaned, lexicons)})
+    expected = pd.DataFrame({"CustomerID": cleaned["CustomerID"], "Gender": _resolved(cleaned, lex)})
     assert_same_rows(got, expected)
 
 
-def test_gender_inference_agreement(spark, sf_dir, lexicons, cleaned, duck):
+def test_gender_inference_agreement(spark, sf_dir, lex, cleaned, duck):
     got = gender.gender_inference_agreement(spark, sf_dir).toPandas()
     raw = duck.sql("SELECT Gender FROM customer_records").to_arrow_table().to_pandas()["Gender"]
-    inferred = _resolved(cleaned, lexicons)
+    inferred = _resolved(cleaned, lex)
     counts = Counter()
     for cid, lst, reported, g in zip(cleaned["CustomerID"], cleaned["CustomerListID"], raw, inferred):
         if pd.notna(cid) and pd.notna(lst) and lst == 2:
@@ -119,11 +64,10 @@ def test_gender_inference_agreement(spark, sf_dir, lexicons, cleaned, duck):
     assert_same_rows(got, pd.DataFrame(rows, columns=got.columns))
 
 
-def test_unknown_first_names(spark, sf_dir, lexicons, cleaned):
-    names, nicknames, _ = lexicons
+def test_unknown_first_names(spark, sf_dir, lex, cleaned):
     got = gender.unknown_first_names(spark, sf_dir).toPandas()
     counts = Counter()
     for f in cleaned["FirstName"]:
         if f is not None:
-            counts.update({t for t in name_tokens(f) if t not in names and t not in nicknames})
+            counts.update({t for t in brute.name_tokens(f) if t not in lex.names and t not in lex.nicknames})
     assert_same_rows(got, pd.DataFrame(list(counts.items()), columns=got.columns))
