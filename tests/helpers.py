@@ -18,7 +18,7 @@ def _value(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
-        return round(v, 6)
+        return round(v, 9)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     return v
