@@ -60,6 +60,22 @@ def run_score_affluence(
     write_parquet(rows.select(*schemas.SCORE_COLUMNS), out_path, num_files)
 
 
+def score_latest_affluence(
+    spark: SparkSession, root: str, list_id: int = rules.MAIN_LIST_ID, as_of=rules.AS_OF, year: int = rules.THRESHOLD_YEAR, q: float = rules.THRESHOLD_QUANTILE
+) -> DataFrame:
+    """Affluence scores over each customer's latest record version: one row per customer id.
+
+    Re-exported copies and superseded versions of a customer would otherwise
+    each get a score row; here only the version the customer master keeps is
+    scored, when it is on the list.
+    """
+    from clientlens.sources.tables import parse_customer_dates
+
+    inp = Inputs(spark, root)
+    latest = parse_customer_dates(latest_versions(inp.raw_customers))
+    return score(latest, inp.sales, inp.lookups, list_id, as_of, year, q).select(*schemas.SCORE_COLUMNS)
+
+
 def customer_income_scores(spark: SparkSession, root: str, list_id: int = rules.MAIN_LIST_ID, as_of=rules.AS_OF) -> DataFrame:
     inp = Inputs(spark, root)
     rows = affluence.customer_income_scores(inp.customers, inp.lookups, list_id, as_of)

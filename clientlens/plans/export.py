@@ -57,6 +57,15 @@ def export_customers(spark: SparkSession, root: str, list_id: int = rules.MAIN_L
     return export(inp.customers, inp.lookups, list_id, substrings)
 
 
+def export_latest_customers(spark: SparkSession, root: str, list_id: int = rules.MAIN_LIST_ID, substrings=rules.EXCLUDED_EMAIL_SUBSTRINGS) -> DataFrame:
+    """The export extract over each customer's latest record version: one row per customer id."""
+    from clientlens.operators.versions import latest_versions
+    from clientlens.sources.tables import parse_customer_dates
+
+    inp = Inputs(spark, root)
+    return export(parse_customer_dates(latest_versions(inp.raw_customers)), inp.lookups, list_id, substrings)
+
+
 def run_export_customers(
     spark: SparkSession,
     customers_path: str,

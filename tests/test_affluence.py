@@ -14,34 +14,48 @@ from tests.helpers import assert_same_rows
 
 BANDS = " ".join(f"WHEN '{band}' THEN {float(score)}" for band, score in rules.INCOME_SCORES.items())
 
-@pytest.fixture(scope="module")
-def scored_duck(duck):
-    body = duck.sql("SELECT body FROM lookup_files WHERE file_name = 'census_weekly_income.json'").fetchall()[0][0]
-    census = pd.DataFrame(list(json.loads(body).items()), columns=["gap", "income"])
-    duck.register("census", census)
+LATEST_ROWS_SQL = """
+SELECT * FROM customer_records WHERE CustomerID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY ModifiedDate DESC NULLS LAST,
+    CustomerListID DESC NULLS LAST, Salutation DESC NULLS LAST, FirstName DESC NULLS LAST,
+    LastName DESC NULLS LAST, Gender DESC NULLS LAST, DateOfBirth DESC NULLS LAST,
+    EmailAddress DESC NULLS LAST, Postcode DESC NULLS LAST, MobilePhone DESC NULLS LAST,
+    HomePhone DESC NULLS LAST, WorkPhone DESC NULLS LAST, State DESC NULLS LAST,
+    City DESC NULLS LAST, CountryName DESC NULLS LAST, CreatedDate DESC NULLS LAST) = 1
+"""
+
+
+def create_score_views(duck, source: str = "customer_records", suffix: str = "") -> None:
+    """Views keyed, income_scores and scored (plus ``suffix``) over the rows of ``source``."""
     age = "CAST(floor(date_diff('day', dob, DATE '2018-01-01') / 365.0) AS BIGINT)"
-    group = " ".join(
-        f"WHEN {age} >= {lower} THEN '{label}'" for lower, label in rules.AGE_BANDS
-    )
+    group = " ".join(f"WHEN {age} >= {lower} THEN '{label}'" for lower, label in rules.AGE_BANDS)
     dob = cleansing._PARSED_DOB_SQL
     duck.execute(f"""
-        CREATE OR REPLACE TEMP VIEW keyed AS
+        CREATE OR REPLACE TEMP VIEW keyed{suffix} AS
         SELECT *, concat_ws('/', lower(Gender), age_group, Postcode) AS abs_col
         FROM (SELECT *, CASE {group} END AS age_group
-              FROM (SELECT *, {dob} AS dob FROM customer_records
+              FROM (SELECT *, {dob} AS dob FROM {source}
                     WHERE CustomerID IS NOT NULL AND CustomerListID = 2) a) b
     """)
     duck.execute(f"""
-        CREATE OR REPLACE TEMP VIEW income_scores AS
+        CREATE OR REPLACE TEMP VIEW income_scores{suffix} AS
         SELECT k.*, c.income, CASE c.income {BANDS} END AS bias_score
-        FROM keyed k JOIN census c ON k.abs_col = c.gap
+        FROM keyed{suffix} k JOIN census c ON k.abs_col = c.gap
     """)
     duck.execute(f"""
-        CREATE OR REPLACE TEMP VIEW scored AS
+        CREATE OR REPLACE TEMP VIEW scored{suffix} AS
         SELECT i.*, p.max_spend, p.purch_score,
                least(round_even(greatest(p.purch_score, coalesce(i.bias_score, p.purch_score)), 2), 1.0) AS affl_score
-        FROM income_scores i JOIN ({spend.PURCHASE_SCORES_2017_SQL}) p ON i.CustomerID = p.SalesCustomerID
+        FROM income_scores{suffix} i JOIN ({spend.PURCHASE_SCORES_2017_SQL}) p ON i.CustomerID = p.SalesCustomerID
     """)
+
+
+@pytest.fixture(scope="module")
+def scored_duck(duck):
+    body = duck.sql("SELECT body FROM lookup_files WHERE file_name = 'census_weekly_income.json'").fetchall()[0][0]
+    census = pd.DataFrame(list(json.loads(body).items()), columns=["gap", "income"])
+    duck.register("census", census)
+    create_score_views(duck)
     yield duck
     duck.unregister("census")
 
@@ -119,3 +133,12 @@ def test_customers_without_purchases(spark, sf_dir, duck):
             WHERE CustomerID IS NOT NULL AND CustomerListID = 2
               AND CustomerID NOT IN (SELECT SalesCustomerID FROM ({spend.YEARLY_SPEND_SQL}) y)""",
     )
+
+
+def test_score_latest_affluence(spark, sf_dir, scored_duck):
+    got = affluence.score_latest_affluence(spark, sf_dir).toPandas()
+    assert got["CustomerID"].is_unique
+    scored_duck.execute(f"CREATE OR REPLACE TEMP VIEW latest_rows AS {LATEST_ROWS_SQL}")
+    create_score_views(scored_duck, "latest_rows", "_latest")
+    sql = "SELECT CustomerID, affl_score, income, bias_score, max_spend, purch_score FROM scored_latest"
+    assert_same_rows(got, scored_duck.sql(sql).to_arrow_table().to_pandas())

@@ -28,7 +28,7 @@ def _sql(duck, sql) -> pd.DataFrame:
     return duck.sql(sql).to_arrow_table().to_pandas()
 
 
-def expected_export(duck, lex) -> pd.DataFrame:
+def expected_export(duck, lex, source: str = "customer_records") -> pd.DataFrame:
     c = cleansing
     rows = _sql(
         duck,
@@ -38,7 +38,7 @@ def expected_export(duck, lex) -> pd.DataFrame:
                    {c._CLEAN_DOB_SQL} AS DateOfBirth, CreatedDate, ModifiedDate, EmailAddress,
                    lower(State) AS State, lower(City) AS City, {c._POSTCODE_SQL} AS Postcode,
                    lower(CountryName) AS CountryName, {c._MOBILE_SQL} AS MobilePhone, HomePhone, WorkPhone
-            FROM customer_records
+            FROM {source}
             WHERE EmailAddress IS NOT NULL AND NOT contains(EmailAddress, 'ourco')
               AND CustomerID IS NOT NULL AND CustomerListID = 2""",
     ).to_dict("records")
@@ -159,3 +159,13 @@ def test_distinct_buyers_by_year_approx(spark, sf_dir, duck):
     assert sorted(got["year"]) == sorted(exact)
     for y, b in zip(got["year"], got["buyers"]):
         assert abs(b - exact[y]) <= 0.05 * exact[y]
+
+
+def test_export_latest_customers(spark, sf_dir, duck, lex):
+    from tests.test_affluence import LATEST_ROWS_SQL
+
+    got = export.export_latest_customers(spark, sf_dir).toPandas()
+    assert got["CustomerID"].is_unique
+    duck.execute(f"CREATE OR REPLACE TEMP VIEW latest_rows AS {LATEST_ROWS_SQL}")
+    expected = expected_export(duck, lex, "latest_rows")
+    assert_same_rows(got, expected)
