@@ -56,7 +56,19 @@ def _longest(token_col: str = "token"):
 
 
 def _join_back(df: DataFrame, result: DataFrame, col: str) -> DataFrame:
-    return df.join(result.withColumnRenamed("_value", col), col, "left")
+    """Left-join per-value results back onto the rows of ``df`` by ``col``.
+
+    Null and '' values never get a result, so their rows bypass the join with
+    null outputs instead of all hashing into one shuffle partition. Other hot
+    values (a shared placeholder address) are split by adaptive skew-join
+    handling.
+    """
+    key = F.col(col)
+    blank = key.isNull() | (key == "")
+    hits = df.where(~blank).join(result.withColumnRenamed("_value", col), col, "left")
+    outputs = [f for f in result.schema.fields if f.name != "_value"]
+    misses = df.where(blank).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in outputs])
+    return hits.unionByName(misses)
 
 
 def gender_from_title(
