@@ -1,12 +1,12 @@
 """Percentiles of a numeric column, exact or approximate, without gathering
 all values into one task.
 
-The exact discrete percentile is found by refinement: a mergeable quantile
-sketch brackets the answer, one pass counts the values below the bracket,
-and only the values inside it (a few per ten thousand, ties collapsed) are
-ranked in a single task. Only these few scalars reach the driver. If the
-sketch ever missed, the bracket widens to the whole range, so the answer
-stays exact.
+The exact discrete percentile is found by refinement over values persisted
+once: a mergeable quantile sketch brackets the answer, one pass counts the
+values below the bracket, and only the values inside it (a few per ten
+thousand, ties collapsed) are ranked in a single task. Only these few
+scalars reach the driver. If the sketch ever missed, the bracket widens to
+the whole range, so the answer stays exact.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 10_000
 
@@ -23,14 +25,24 @@ DEFAULT_ACCURACY = 10_000
 def exact_percentile(values: DataFrame, col: str, q: float, accuracy: int = DEFAULT_ACCURACY, out: str = "value") -> DataFrame:
     """One row ``out``: the smallest value v with at least ``q`` of all values <= v.
 
-    Null when there are no values; the column keeps its type. Two small
-    aggregations run now, to bracket the answer; the returned DataFrame ranks
-    only the values inside the bracket.
+    Null when there are no values; the column keeps its type. The values are
+    persisted once and three small aggregations run on them now: a sketch to
+    bracket the answer, counts around the bracket, and the ranking of the
+    values inside it. The answer is returned as a one-row table.
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError("q must lie between 0 and 1")
     v = F.col(col)
-    present = values.where(v.isNotNull()).select(v.alias("_v"))
+    schema = T.StructType([T.StructField(out, values.schema[col].dataType)])
+    present = values.where(v.isNotNull()).select(v.alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        answer = _bracketed_percentile(present, q, accuracy)
+    finally:
+        present.unpersist()
+    return values.sparkSession.createDataFrame([(answer,)], schema)
+
+
+def _bracketed_percentile(present: DataFrame, q: float, accuracy: int):
     margin = 3.0 / accuracy
     probes = [max(0.0, q - margin), min(1.0, q + margin)]
     sketch = present.agg(
@@ -40,7 +52,7 @@ def exact_percentile(values: DataFrame, col: str, q: float, accuracy: int = DEFA
         F.max("_v").alias("mx"),
     ).first()
     if sketch["n"] == 0:
-        return present.agg(F.min("_v").alias(out))
+        return None
     k = max(1, math.ceil(Decimal(repr(q)) * sketch["n"]))
     lo, hi = sketch["b"]
     counts = present.agg(
@@ -53,7 +65,7 @@ def exact_percentile(values: DataFrame, col: str, q: float, accuracy: int = DEFA
     candidates = present.where(F.col("_v").between(F.lit(lo), F.lit(hi))).groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = candidates.withColumn("_rank", F.sum("_c").over(running) + F.lit(below))
-    return ranked.where(F.col("_rank") >= F.lit(k)).agg(F.min("_v").alias(out))
+    return ranked.where(F.col("_rank") >= F.lit(k)).agg(F.min("_v").alias("v")).first()["v"]
 
 
 def approx_accuracy(relative_error: float) -> int:
