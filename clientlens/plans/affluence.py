@@ -132,3 +132,13 @@ def customers_without_purchases(spark: SparkSession, root: str, list_id: int = r
     )
     buyers = spend.yearly_spend(inp.sales).select(F.col("SalesCustomerID").alias("CustomerID")).distinct()
     return ids.join(buyers, "CustomerID", "left_anti")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# which main-list customers have no positive sale, used by the tests.
+CUSTOMERS_WITHOUT_PURCHASES_SQL = """
+SELECT DISTINCT CustomerID FROM customer_records
+WHERE CustomerID IS NOT NULL AND CustomerListID = 2
+  AND CustomerID NOT IN (SELECT SalesCustomerID FROM sales_facts
+                         WHERE SalesCustomerID IS NOT NULL AND sales_amt > 0)
+"""

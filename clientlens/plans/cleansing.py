@@ -215,3 +215,8 @@ SELECT CustomerID, CustomerListID, {_SALUTATION_SQL} AS Salutation, {_FIRST_NAME
 FROM customer_records
 """
 LOAD_CUSTOMER_RECORDS_SQL = f"SELECT * REPLACE ({_PARSED_DOB_SQL} AS DateOfBirth) FROM customer_records"
+
+QUARANTINE_CUSTOMER_ROWS_SQL = """
+SELECT *, CASE WHEN CustomerID IS NULL THEN 'missing id' ELSE 'other list' END AS reject_reason
+FROM customer_records WHERE CustomerID IS NULL OR CustomerListID IS NULL OR CustomerListID <> 2
+"""

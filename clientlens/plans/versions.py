@@ -95,3 +95,24 @@ def upsert_customer_master(spark: SparkSession, root: str) -> DataFrame:
     master = CustomerMaster(spark, work_dir(spark, "customer_master"))
     master.merge(Inputs(spark, root).raw_customers)
     return master.read()
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the version jobs return, used by the tests to check the Spark plans.
+
+_COLUMNS = ", ".join(schemas.CUSTOMER_COLUMNS)
+_NEWEST_FIRST = ", ".join(["ModifiedDate DESC NULLS LAST"] + [f"{c} DESC NULLS LAST" for c in schemas.CUSTOMER_COLUMNS])
+_OLDEST_FIRST = ", ".join(["ModifiedDate ASC NULLS FIRST"] + [f"{c} ASC NULLS FIRST" for c in schemas.CUSTOMER_COLUMNS])
+
+LATEST_CUSTOMER_VERSIONS_SQL = f"""
+SELECT * FROM customer_records WHERE CustomerID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY {_NEWEST_FIRST}) = 1
+"""
+
+CUSTOMER_VERSION_HISTORY_SQL = f"""
+SELECT CustomerID, CAST(row_number() OVER w AS INTEGER) AS version, ModifiedDate,
+       lead(ModifiedDate) OVER w AS valid_to, lead(1) OVER w IS NULL AS is_current,
+       EmailAddress, MobilePhone, Postcode
+FROM (SELECT DISTINCT {_COLUMNS} FROM customer_records WHERE CustomerID IS NOT NULL) d
+WINDOW w AS (PARTITION BY CustomerID ORDER BY {_OLDEST_FIRST})
+"""

@@ -125,16 +125,6 @@ def test_affluence_by_state(spark, sf_dir, scored_duck):
     )
 
 
-def test_customers_without_purchases(spark, sf_dir, duck):
-    _check(
-        affluence.customers_without_purchases(spark, sf_dir),
-        duck,
-        f"""SELECT DISTINCT CustomerID FROM customer_records
-            WHERE CustomerID IS NOT NULL AND CustomerListID = 2
-              AND CustomerID NOT IN (SELECT SalesCustomerID FROM ({spend.YEARLY_SPEND_SQL}) y)""",
-    )
-
-
 def test_score_latest_affluence(spark, sf_dir, scored_duck):
     got = affluence.score_latest_affluence(spark, sf_dir).toPandas()
     assert got["CustomerID"].is_unique

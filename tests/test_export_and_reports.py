@@ -11,7 +11,6 @@ import pytest
 
 from clientlens import schemas
 from clientlens.plans import cleansing, enrichment, export, spend
-from clientlens.plans.cleansing import quarantine_customer_rows
 from clientlens.sources.tables import table_path
 from tests import brute
 from tests.helpers import assert_same_rows
@@ -82,16 +81,6 @@ def test_export_file_round_trip(spark, sf_dir):
         assert text[col].isna().sum() == expected[col].isna().sum()
 
 
-def test_quarantine_customer_rows(spark, sf_dir, duck):
-    got = quarantine_customer_rows(spark, sf_dir).toPandas()
-    expected = _sql(
-        duck,
-        """SELECT *, CASE WHEN CustomerID IS NULL THEN 'missing id' ELSE 'other list' END AS reject_reason
-           FROM customer_records WHERE CustomerID IS NULL OR CustomerListID IS NULL OR CustomerListID <> 2""",
-    )
-    assert_same_rows(got, expected)
-
-
 def test_demographic_profile_and_spend_by_business(spark, sf_dir, duck, lex):
     enriched = expected_enriched(duck, lex, "SELECT * FROM customer_records")
     bands = [(85, "85+"), (75, "75_84"), (65, "65_74"), (55, "55_64"), (45, "45_54"), (35, "35_44"), (25, "25_34"), (20, "20_24"), (15, "15_19")]

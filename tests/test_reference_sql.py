@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clientlens.plans import cleansing, spend
+from clientlens.plans import affluence, cleansing, quality, spend, versions
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -32,6 +32,13 @@ CASES = [
     (cleansing.exclude_emails, cleansing.EXCLUDE_EMAILS_SQL),
     (cleansing.clean_contact_fields, cleansing.CLEAN_CONTACT_FIELDS_SQL),
     (cleansing.load_customer_records, cleansing.LOAD_CUSTOMER_RECORDS_SQL),
+    (cleansing.quarantine_customer_rows, cleansing.QUARANTINE_CUSTOMER_ROWS_SQL),
+    (versions.latest_customer_versions, versions.LATEST_CUSTOMER_VERSIONS_SQL),
+    (versions.customer_version_history, versions.CUSTOMER_VERSION_HISTORY_SQL),
+    (quality.customer_record_quality_report, quality.CUSTOMER_RECORD_QUALITY_REPORT_SQL),
+    (quality.duplicate_emails, quality.DUPLICATE_EMAILS_SQL),
+    (quality.top_email_domains, quality.TOP_EMAIL_DOMAINS_SQL),
+    (affluence.customers_without_purchases, affluence.CUSTOMERS_WITHOUT_PURCHASES_SQL),
 ]
 
 

@@ -1,4 +1,4 @@
-"""Version, master-merge and data-quality jobs checked with DuckDB and brute force."""
+"""Master merges and duplicate grouping, checked with DuckDB and a brute-force union-find."""
 
 from __future__ import annotations
 
@@ -7,41 +7,18 @@ import tempfile
 
 import pandas as pd
 
-from clientlens import schemas
 from clientlens.plans import cleansing, quality, versions
 from clientlens.plans.versions import CustomerMaster
 from clientlens.sources.tables import read_customer_records
 from tests.helpers import assert_same_rows
 
-COLUMNS = ", ".join(schemas.CUSTOMER_COLUMNS)
-ORDER_ASC = ", ".join(["ModifiedDate ASC NULLS FIRST"] + [f"{c} ASC NULLS FIRST" for c in schemas.CUSTOMER_COLUMNS])
-ORDER_DESC = ", ".join(["ModifiedDate DESC NULLS LAST"] + [f"{c} DESC NULLS LAST" for c in schemas.CUSTOMER_COLUMNS])
-LATEST_SQL = f"""
-SELECT * FROM customer_records WHERE CustomerID IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY {ORDER_DESC}) = 1
-"""
+LATEST_SQL = versions.LATEST_CUSTOMER_VERSIONS_SQL
 
 
 def _check(got, duck, sql):
     assert_same_rows(got.toPandas(), duck.sql(sql).to_arrow_table().to_pandas())
 
 
-def test_latest_customer_versions(spark, sf_dir, duck):
-    _check(versions.latest_customer_versions(spark, sf_dir), duck, LATEST_SQL)
-
-
-def test_customer_version_history(spark, sf_dir, duck):
-    w = f"PARTITION BY CustomerID ORDER BY {ORDER_ASC}"
-    _check(
-        versions.customer_version_history(spark, sf_dir),
-        duck,
-        f"""SELECT CustomerID, CAST(row_number() OVER ({w}) AS INTEGER) AS version, ModifiedDate,
-                   lead(ModifiedDate) OVER ({w}) AS valid_to, lead(1) OVER ({w}) IS NULL AS is_current,
-                   EmailAddress, MobilePhone, Postcode
-            FROM (SELECT DISTINCT {COLUMNS} FROM customer_records WHERE CustomerID IS NOT NULL) d""",
-    )
-
-
 def test_master_merge_in_batches_any_order(spark, sf_dir, duck):
     rows = read_customer_records(spark, os.path.join(sf_dir, "customer_records.parquet"))
     first, second, third = rows.randomSplit([1.0, 1.0, 1.0], seed=7)
@@ -53,43 +30,6 @@ def test_master_merge_in_batches_any_order(spark, sf_dir, duck):
     _check(versions.upsert_customer_master(spark, sf_dir), duck, LATEST_SQL)
 
 
-def test_customer_record_quality_report(spark, sf_dir, duck):
-    parts = []
-    for name, dtype in zip(schemas.CUSTOMER_COLUMNS, schemas.CUSTOMER_RECORDS.fields):
-        is_text = dtype.dataType.simpleString() == "string"
-        blanks = f"count(*) FILTER (WHERE trim({name}, ' \t') = '')" if is_text else "0"
-        parts.append(
-            f"SELECT '{name}' AS column_name, count(*) AS rows, count(*) - count({name}) AS nulls, "
-            f"CAST({blanks} AS BIGINT) AS blanks, count(DISTINCT {name}) AS distinct_values FROM customer_records"
-        )
-    _check(quality.customer_record_quality_report(spark, sf_dir), duck, " UNION ALL ".join(parts))
-
-
-def test_duplicate_emails(spark, sf_dir, duck):
-    email = cleansing._EMAIL_SQL
-    _check(
-        quality.duplicate_emails(spark, sf_dir),
-        duck,
-        f"""SELECT e AS EmailAddress, count(DISTINCT CustomerID) AS customers
-            FROM (SELECT CustomerID, {email} AS e FROM customer_records WHERE CustomerID IS NOT NULL) t
-            WHERE e <> '' GROUP BY 1 HAVING count(DISTINCT CustomerID) >= 2""",
-    )
-
-
-def test_top_email_domains(spark, sf_dir, duck):
-    _check(
-        quality.top_email_domains(spark, sf_dir),
-        duck,
-        f"""SELECT EmailDomain, customers, CAST(rank AS INTEGER) AS rank FROM (
-                SELECT EmailDomain, count(DISTINCT CustomerID) AS customers,
-                       row_number() OVER (ORDER BY count(DISTINCT CustomerID) DESC, EmailDomain) AS rank
-                FROM ({cleansing.SPLIT_EMAIL_ADDRESSES_SQL}) s
-                WHERE CustomerID IS NOT NULL AND EmailDomain IS NOT NULL AND EmailDomain <> ''
-                GROUP BY 1) r
-            WHERE rank <= 20""",
-    )
-
-
 def test_duplicate_customer_groups(spark, sf_dir, duck):
     got = quality.duplicate_customer_groups(spark, sf_dir).toPandas()
     rows = duck.sql(
