@@ -1,13 +1,13 @@
-"""Connected components of customer ids linked by shared contact values.
-
-The graph is kept bipartite, id to contact value, so a value shared by many
-ids (a placeholder address) adds one edge per id, never one per pair. Each
-round gives every value the smallest label among its ids, then every id the
-smallest label among its values, and finally jumps each label to its own
-label. Minimums combine on the map side, so a hub value is one row per task
-before the shuffle. Each round's labels are checkpointed to the session's
-reliable checkpoint folder, which cuts the lineage and survives a lost
-executor.
+"""Connected components of linked ids.
+
+Links are kept as pairs (high, low) that always point from the larger id to the
+smaller. Each round first moves every pair's low end to the smallest id next to
+it, then hangs all low ends of an id on the smallest of them. This shortens
+paths by half or more a round, so the rounds grow with the logarithm of the
+longest chain. The pairs never outnumber the first ones, and minimums combine
+before the shuffle, so a hub costs one row per task. A round's pairs are
+written to the session's shared folder, which cuts lineage and gives the next
+round true sizes to plan with; the round before is then deleted.
 """
 
 from __future__ import annotations
@@ -15,36 +15,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientlens.session import checkpoint_root
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, component`` for every node of ``edges(node, key)``; component is the
-    smallest node linked to it through shared keys."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select("node", "key").where(F.col("node").isNotNull() & F.col("key").isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        spread = edges.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("spread"))
-        step = labels.join(spread, "node", "left").select(
-            "node", F.least("label", F.coalesce("spread", "label")).alias("label")
+from clientlens.session import Scratch
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links(a, b)``; component is the smallest
+    node that its links reach, itself included. Runs its rounds when called."""
+    scratch = Scratch(links.sparkSession, "components")
+    pairs = scratch.write(
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+        .distinct(),
+        "pairs-0",
+    )
+    done = 0
+    while not _all_on_roots(pairs):
+        near = (
+            pairs.select(F.col("low").alias("node"), F.col("high").alias("other"))
+            .unionByName(pairs.select(F.col("high").alias("node"), F.col("low").alias("other")))
+            .groupBy("node")
+            .agg(F.min("other").alias("least"))
+        )
+        moved = pairs.join(near.withColumnRenamed("node", "low"), "low").select(
+            "high", F.least("low", "least").alias("low")
+        )
+        lowest = moved.groupBy("high").agg(F.min("low").alias("least"))
+        hung = moved.join(lowest, "high").select(
+            F.explode(F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("pair")
         )
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        pairs = scratch.write(hung.select("pair.*").where(F.col("high") != F.col("low")).distinct(), f"pairs-{done + 1}")
+        scratch.remove(f"pairs-{done}")
+        done += 1
+    roots = pairs.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
+
+
+def _all_on_roots(pairs: DataFrame) -> bool:
+    """Whether every high end has one low end, which is no high end itself."""
+    ends = pairs.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        pairs.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    sums = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return sums.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
+
+
+def links_by_key(edges: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join all nodes sharing a key in ``edges(node, key)``: each node
+    with the key's smallest, so a shared value adds one link per node, never one per pair.
+    Keys of a single node add none."""
+    edges = edges.select("node", "key").where(F.col("node").isNotNull() & F.col("key").isNotNull())
+    ends = edges.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("most")).where(F.col("b") != F.col("most"))
+    return edges.join(ends.drop("most"), "key").where(F.col("node") != F.col("b")).select(F.col("node").alias("a"), "b")
 
 
 def linked_groups(edges: DataFrame, min_size: int = 2) -> DataFrame:
     """``CustomerID, group_id, group_size`` for ids in components of at least ``min_size``."""
-    comps = connected_components(edges)
+    comps = link_components(links_by_key(edges))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         comps.join(sizes, "component")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of the job ``name``."""
     return f"{checkpoint_root(spark)}/clientlens/{name}/{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """Named tables of one run of a job, in a new folder of their own.
+
+    Written tables cut lineage, survive a lost executor and give Spark real sizes
+    to plan with. ``remove`` deletes a table that this object wrote. What a
+    returned DataFrame still reads stays until the shared folder's owner expires it.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root, self.written = spark, work_dir(spark, name), set()
+
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        path = f"{self.root}/{table}"
+        df.write.parquet(path)
+        self.written.add(table)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, table: str) -> None:
+        if table in self.written:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self.written.discard(table)
