@@ -35,15 +35,19 @@ def _parser() -> argparse.ArgumentParser:
     sp.add_argument("--list-id", type=int, default=rules.MAIN_LIST_ID)
     sp.add_argument("--as-of", default=rules.AS_OF)
     sp.add_argument("--files", type=int)
-    sp = job("export", "export main-list customers as one gzip CSV with a header", "customers", "lookups", "out")
+    sp = job("export", "export main-list customers as gzip CSV with a header", "customers", "lookups", "out")
     sp.add_argument("--list-id", type=int, default=rules.MAIN_LIST_ID)
-    sp.add_argument("--files", type=int, default=1)
+    sp.add_argument("--exclude", nargs="*", default=list(rules.EXCLUDED_EMAIL_SUBSTRINGS), help="drop emails that hold any of these")
+    sp.add_argument("--files", type=int, help="number of files; one sends all rows through one task")
     sp = job("score", "score affluence of main-list customers into Parquet", "customers", "sales", "lookups", "out")
+    sp.add_argument("--list-id", type=int, default=rules.MAIN_LIST_ID)
+    sp.add_argument("--as-of", default=rules.AS_OF)
     sp.add_argument("--year", type=int, default=rules.THRESHOLD_YEAR)
     sp.add_argument("--quantile", type=float, default=rules.THRESHOLD_QUANTILE)
     sp.add_argument("--files", type=int)
     sp = job("quarantine", "split customer rows into accepted and rejected outputs", "customers", "accepted", "rejected")
     sp.add_argument("--list-id", type=int, default=rules.MAIN_LIST_ID)
+    job("import", "load CSV exports of customers and sales into Parquet tables", "customers", "sales", "out")
     job("history", "write the customer version history keyed by id and version", "customers", "out")
     job("merge", "merge a customer batch into the customer master table", "master", "batch")
     job("dedupe-sales", "write sales facts with re-sent copies removed", "sales", "out")
@@ -64,17 +68,22 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "export":
         from clientlens.plans.export import run_export_customers
 
-        run_export_customers(spark, args.customers, args.lookups, args.out, args.list_id, num_files=args.files)
+        run_export_customers(spark, args.customers, args.lookups, args.out, args.list_id, tuple(args.exclude), args.files)
     elif args.job == "score":
         from clientlens.plans.affluence import run_score_affluence
 
         run_score_affluence(
-            spark, args.customers, args.sales, args.lookups, args.out, args.files, year=args.year, q=args.quantile
+            spark, args.customers, args.sales, args.lookups, args.out, args.files,
+            list_id=args.list_id, as_of=args.as_of, year=args.year, q=args.quantile,
         )
     elif args.job == "quarantine":
         from clientlens.plans.quality import run_quarantine
 
         run_quarantine(spark, args.customers, args.accepted, args.rejected, args.list_id)
+    elif args.job == "import":
+        from clientlens.plans.imports import import_exports
+
+        import_exports(spark, args.customers, args.sales, args.out)
     elif args.job == "history":
         from clientlens.plans.versions import write_version_history
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clientlens import rules
 
 # yyyy-MM-dd, optionally followed by a space and a time of day that is ignored.
-_ISO_DATE = r"^(\d{4}-\d{2}-\d{2})(?: ([01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?)?$"
+_ISO_DATE = r"^(\d{4}-\d{2}-\d{2})(?: ([01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?)?\z"
 
 
 def _col(c) -> Column:

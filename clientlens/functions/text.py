@@ -73,7 +73,7 @@ def clean_last_name(c, trim: str = "both") -> Column:
 def clean_mobile(c) -> Column:
     """Nine digits starting with 4, without any +61, 61 or 0 prefix; '' when none."""
     no_space = F.regexp_replace(_col(c).cast("string"), r"\s", "")
-    return F.regexp_extract(no_space, rules.MOBILE_PATTERN, 2)
+    return F.regexp_extract(no_space, rules.MOBILE_PATTERN, 0)
 
 
 def clean_location(c) -> Column:

@@ -44,8 +44,10 @@ def tester_flag(
     name = F.concat(F.col(first), F.lit(" "), F.col(last))
     ws = rules.WHITE_SPACE_CLASS
     has_word = F.arrays_overlap(F.split(F.lower(name), f"{ws}+"), F.array(*[F.lit(w) for w in words]))
-    fragments = lookups.small(lookups.tester_domains)
-    has_fragment = fragments.where(F.col(domain).outer().contains(F.col("entry"))).exists()
+    # One pattern of all fragments, read once; "(?!)" matches nothing where there are none.
+    quoted = F.collect_set(F.concat(F.lit("\\Q"), "entry", F.lit("\\E")))
+    fragments = lookups.tester_domains.agg(F.coalesce(F.nullif(F.array_join(quoted, "|"), F.lit("")), F.lit("(?!)")).alias("pattern"))
+    has_fragment = F.rlike(F.col(domain), fragments.scalar())
     verdict = (
         F.when(name.isNull() | F.col(domain).isNull() | (F.col(domain) == ""), F.lit(None).cast("string"))
         .when(has_word & has_fragment, F.lit("yes"))

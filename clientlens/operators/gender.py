@@ -58,17 +58,17 @@ def _longest(token_col: str = "token"):
 def _join_back(df: DataFrame, result: DataFrame, col: str) -> DataFrame:
     """Left-join per-value results back onto the rows of ``df`` by ``col``.
 
-    Null and '' values never get a result, so their rows bypass the join with
-    null outputs instead of all hashing into one shuffle partition. Other hot
-    values (a shared placeholder address) are split by adaptive skew-join
-    handling.
+    Null and '' values never get a result. Their rows join on a key made from
+    the whole row, which no value equals, so they spread over all tasks.
     """
-    key = F.col(col)
-    blank = key.isNull() | (key == "")
-    hits = df.where(~blank).join(result.withColumnRenamed("_value", col), col, "left")
-    outputs = [f for f in result.schema.fields if f.name != "_value"]
-    misses = df.where(blank).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in outputs])
-    return hits.unionByName(misses)
+    blank = F.col(col).isNull() | (F.col(col) == "")
+    spread = F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string"))
+    keyed = df.withColumn("_key", F.when(blank, spread).otherwise(F.col(col)))
+    return keyed.join(result, F.col("_key") == F.col("_value"), "left").drop("_key", "_value")
+
+
+def _values(rows: DataFrame, col: str) -> DataFrame:
+    return rows.select(F.col(col).alias("_value")).where(F.col("_value").isNotNull()).distinct()
 
 
 def gender_from_title(
@@ -98,11 +98,13 @@ def first_name_genders(values: DataFrame, lexicon: DataFrame, lookups: Lookups,
 
 
 def gender_from_first_name(
-    df: DataFrame, lookups: Lookups, col: str = "FirstName", out: str = "Gender_Name", lexicon: DataFrame | None = None
+    df: DataFrame, lookups: Lookups, col: str = "FirstName", out: str = "Gender_Name",
+    lexicon: DataFrame | None = None, rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``out``: gender from the longest known name or nickname in ``col``."""
+    """Add ``out``: gender from the longest known name or nickname in ``col``. The distinct
+    values are read from ``rows`` if given: the same rows, before other joins."""
     lexicon = lexicon if lexicon is not None else name_lexicon(lookups.names, lookups.nicknames)
-    values = df.select(F.col(col).alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    values = _values(df if rows is None else rows, col)
     return _join_back(df, first_name_genders(values, lexicon, lookups, out), col)
 
 
@@ -137,11 +139,13 @@ def email_genders(values: DataFrame, lexicon: DataFrame, lookups: Lookups, out:
 
 
 def gender_from_email(
-    df: DataFrame, lookups: Lookups, col: str = "EmailAddress", out: str = "Gender_Email", lexicon: DataFrame | None = None
+    df: DataFrame, lookups: Lookups, col: str = "EmailAddress", out: str = "Gender_Email",
+    lexicon: DataFrame | None = None, rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``out``: gender from name tokens of the whole address in ``col``."""
+    """Add ``out``: gender from name tokens of the whole address in ``col``; ``rows`` as in
+    ``gender_from_first_name``."""
     lexicon = lexicon if lexicon is not None else name_lexicon(lookups.names, lookups.nicknames)
-    values = df.select(F.col(col).alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    values = _values(df if rows is None else rows, col)
     return _join_back(df, email_genders(values, lexicon, lookups, out), col)
 
 
@@ -154,7 +158,8 @@ def resolve_gender(df: DataFrame, out: str = "Gender", drop: bool = True) -> Dat
 def infer_gender(df: DataFrame, lookups: Lookups, out: str = "Gender") -> DataFrame:
     """Title, first-name and email gender of cleaned contact columns, resolved into ``out``."""
     lexicon = name_lexicon(lookups.names, lookups.nicknames)
+    rows = df
     df = gender_from_title(df, lookups)
-    df = gender_from_first_name(df, lookups, lexicon=lexicon)
-    df = gender_from_email(df, lookups, lexicon=lexicon)
+    df = gender_from_first_name(df, lookups, lexicon=lexicon, rows=rows)
+    df = gender_from_email(df, lookups, lexicon=lexicon, rows=rows)
     return resolve_gender(df, out)

@@ -2,11 +2,10 @@
 all values into one task.
 
 The exact discrete percentile is found by refinement over values persisted
-once: a mergeable quantile sketch brackets the answer, one pass counts the
-values below the bracket, and only the values inside it (a few per ten
-thousand, ties collapsed) are ranked in a single task. Only these few
-scalars reach the driver. If the sketch ever missed, the bracket widens to
-the whole range, so the answer stays exact.
+once. Each round takes two values near the answer from a mergeable quantile
+sketch and counts the values around them. Either one of the two is the answer,
+or the search goes on strictly between, below or above them, until few values
+are left to sort. Only counts and these few values reach the driver.
 """
 
 from __future__ import annotations
@@ -15,57 +14,49 @@ import math
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 10_000
 
 
-def exact_percentile(values: DataFrame, col: str, q: float, accuracy: int = DEFAULT_ACCURACY, out: str = "value") -> DataFrame:
-    """One row ``out``: the smallest value v with at least ``q`` of all values <= v.
+def exact_percentile_value(values: DataFrame, col: str, q: float, accuracy: int = DEFAULT_ACCURACY, few: int = 10_000):
+    """The smallest value v with at least ``q`` of all values <= v, or None without values.
 
-    Null when there are no values; the column keeps its type. The values are
-    persisted once and three small aggregations run on them now: a sketch to
-    bracket the answer, counts around the bracket, and the ranking of the
-    values inside it. The answer is returned as a one-row table.
-    """
+    Runs now; at most ``few`` values are sorted in the end, however often each occurs."""
     if not 0.0 <= q <= 1.0:
         raise ValueError("q must lie between 0 and 1")
-    v = F.col(col)
-    schema = T.StructType([T.StructField(out, values.schema[col].dataType)])
-    present = values.where(v.isNotNull()).select(v.alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
+    v = F.col("_v")
+    present = values.where(F.col(col).isNotNull()).select(F.col(col).alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        answer = _bracketed_percentile(present, q, accuracy)
+        part, n = present, present.count()
+        k = max(1, math.ceil(Decimal(repr(q)) * n))
+        while n > few:
+            at, margin = k / n, min(0.1, 3.0 / accuracy)
+            a, b = part.agg(F.percentile_approx("_v", [max(0.0, at - margin), min(1.0, at + margin)], accuracy)).first()[0]
+            ends = [v < F.lit(a), v <= F.lit(a), v < F.lit(b), v <= F.lit(b)]
+            below_a, upto_a, below_b, upto_b = part.agg(*[F.count_if(e) for e in ends]).first()
+            if below_a < k <= upto_a:
+                return a
+            if below_b < k <= upto_b:
+                return b
+            if k <= below_a:
+                part, n = part.where(ends[0]), below_a
+            elif k <= below_b:
+                part, n, k = part.where(~ends[1] & ends[2]), below_b - upto_a, k - upto_a
+            else:
+                part, n, k = part.where(~ends[3]), n - upto_b, k - upto_b
+        return sorted(r[0] for r in part.collect())[k - 1] if n else None
     finally:
         present.unpersist()
-    return values.sparkSession.createDataFrame([(answer,)], schema)
-
-
-def _bracketed_percentile(present: DataFrame, q: float, accuracy: int):
-    margin = 3.0 / accuracy
-    probes = [max(0.0, q - margin), min(1.0, q + margin)]
-    sketch = present.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", probes, accuracy).alias("b"),
-        F.min("_v").alias("mn"),
-        F.max("_v").alias("mx"),
-    ).first()
-    if sketch["n"] == 0:
-        return None
-    k = max(1, math.ceil(Decimal(repr(q)) * sketch["n"]))
-    lo, hi = sketch["b"]
-    counts = present.agg(
-        F.count_if(F.col("_v") < F.lit(lo)).alias("below"),
-        F.count_if(F.col("_v") <= F.lit(hi)).alias("upto"),
-    ).first()
-    below = counts["below"]
-    if not (below < k <= counts["upto"]):
-        lo, hi, below = sketch["mn"], sketch["mx"], 0
-    candidates = present.where(F.col("_v").between(F.lit(lo), F.lit(hi))).groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = candidates.withColumn("_rank", F.sum("_c").over(running) + F.lit(below))
-    return ranked.where(F.col("_rank") >= F.lit(k)).agg(F.min("_v").alias("v")).first()["v"]
+
+
+def exact_percentile(values: DataFrame, col: str, q: float, accuracy: int = DEFAULT_ACCURACY, out: str = "value") -> DataFrame:
+    """``exact_percentile_value`` as a table of one row ``out``, null when there are no
+    values; the column keeps its type."""
+    schema = T.StructType([T.StructField(out, values.schema[col].dataType)])
+    return values.sparkSession.createDataFrame([(exact_percentile_value(values, col, q, accuracy),)], schema)
 
 
 def approx_accuracy(relative_error: float) -> int:

@@ -49,11 +49,12 @@ def spend_threshold(
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """One row ``upper_threshold`` (exact, as a decimal): the q-th discrete percentile of
-    one year's yearly spend over all buyers. Evaluating it fails when that year has no sales."""
+    one year's yearly spend over all buyers. Fails at once when that year has no sales."""
     values = yearly.where(F.col("year") == F.lit(year))
-    t = exact_percentile(values, "spend_per_year", q, accuracy, out="t")
-    message = f"no sales with a positive amount in {year}: the spend threshold is undefined"
-    return t.select(F.when(F.col("t").isNull(), F.raise_error(F.lit(message))).otherwise(F.col("t")).alias("upper_threshold"))
+    threshold = exact_percentile(values, "spend_per_year", q, accuracy, out="upper_threshold")
+    if threshold.first()["upper_threshold"] is None:
+        raise ValueError(f"no sales with a positive amount in {year}: the spend threshold is undefined")
+    return threshold
 
 
 def purchase_scores(peak: DataFrame, threshold: DataFrame) -> DataFrame:

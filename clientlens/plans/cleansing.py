@@ -145,13 +145,6 @@ def quarantine_customer_rows(spark: SparkSession, root: str, list_id: int = rule
     return rejected
 
 
-def cleaned_emails(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct cleaned emails of all customer rows, '' included."""
-    c = Inputs(spark, root).raw_customers
-    return c.select(clean_email("EmailAddress").alias("EmailAddress")).distinct()
-
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the cleansing jobs return, used by the tests to check the Spark plans.
 

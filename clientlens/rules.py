@@ -61,10 +61,11 @@ def ascii_boundaries(pattern: str) -> str:
     return pattern.replace(r"\b", ASCII_BOUNDARY)
 
 
-# A postcode: four digits 2000-8999 or three digits 800-999, standing alone.
-POSTCODE_PATTERN = ascii_boundaries(r"\b(([2-8]\d{3})|([8-9]\d{2}))\b")
-# A mobile number: optional +61, 61 or 0 prefix (group 1), then 4 and eight digits (group 2).
-MOBILE_PATTERN = r"(\+*(?:61)*|0*)(4\d{8})"
+# A postcode: four digits 2000-8999 or three digits 800-999, with no letter of any
+# script, digit or underscore beside them.
+POSTCODE_PATTERN = r"(?<![\p{L}\p{N}_])([2-8]\d{3}|[89]\d{2})(?![\p{L}\p{N}_])"
+# A mobile number without its prefix: 4 and eight digits.
+MOBILE_PATTERN = r"4\d{8}"
 # University staff and student addresses, anchored at the start of the address;
 # [^\n] is any character but a newline.
 STAFF_PATTERN = ascii_boundaries(r"^[a-z]+[a-z_.-]+@[a-z.]+\.?edu\.*(au)*\b")
@@ -77,51 +78,6 @@ STUDENT_PATTERN_UNANCHORED = ascii_boundaries(r"\b\d*\w+\d+\w*@[a-z]+\.?edu\.*(a
 # White_Space plus the ASCII file, group, record and unit separators.
 WHITE_SPACE_CLASS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
 
-# The export job's built-in table of Australian university email domains,
-# in the order it lists them. clientlens.sources.lookups.default_universities
-# turns it into a lookup table when no university file is supplied.
-AUSTRALIAN_UNIVERSITIES = (
-    ("adelaide.edu.au", "university of adelaide"),
-    ("acu.edu.au", "australian catholic university"),
-    ("anu.edu.au", "australian national university"),
-    ("bond.edu.au", "bond university"),
-    ("canberra.edu.au", "university of canberra"),
-    ("cqu.edu.au", "cquniversity"),
-    ("cdu.edu.au", "charles darwin university"),
-    ("csu.edu.au", "charles sturt university"),
-    ("curtin.edu.au", "curtin university"),
-    ("deakin.edu.au", "deakin university"),
-    ("ecu.edu.au", "edith cowan university"),
-    ("federation.edu.au", "federation university"),
-    ("flinders.edu.au", "flinders university"),
-    ("griffith.edu.au", "griffith university"),
-    ("jcu.edu.au", "james cook university"),
-    ("latrobe.edu.au", "la trobe university"),
-    ("mq.edu.au", "macquarie university"),
-    ("unimelb.edu.au", "university of melbourne"),
-    ("monash.edu", "monash university"),
-    ("murdoch.edu.au", "murdoch university"),
-    ("une.edu.au", "university of new england"),
-    ("unsw.edu.au", "university of new south wales"),
-    ("newcastle.edu.au", "university of newcastle"),
-    ("nd.edu.au", "university of notre dame"),
-    ("uq.edu.au", "university of queensland"),
-    ("qut.edu.au", "qut"),
-    ("rmit.edu.au", "rmit"),
-    ("unisa.edu.au", "university of south australia"),
-    ("scu.edu.au", "southern cross university"),
-    ("usq.edu.au", "university of southern queensland"),
-    ("usc.edu.au", "usc"),
-    ("swin.edu.au", "swinburne university"),
-    ("sydney.edu.au", "university of sydney"),
-    ("utas.edu.au", "university of tasmania"),
-    ("uts.edu.au", "university of technology sydney"),
-    ("vu.edu.au", "victoria university"),
-    ("uwa.edu.au", "university of western australia"),
-    ("westernsydney.edu.au", "western sydney university"),
-    ("uow.edu.au", "university of wollongong"),
-)
-
 # Default job parameters.
 MAIN_LIST_ID = 2
 AS_OF = "2018-01-01"

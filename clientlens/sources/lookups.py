@@ -100,11 +100,6 @@ def lookup_duplicate_keys(lookup_files: DataFrame) -> DataFrame:
     return counts.where(F.col("occurrences") > 1)
 
 
-def default_universities(spark: SparkSession) -> DataFrame:
-    """The built-in table of Australian university domains as ``key, value`` rows."""
-    return spark.createDataFrame(list(rules.AUSTRALIAN_UNIVERSITIES), "key string, value string")
-
-
 class Lookups:
     """All lookup tables of the jobs, parsed once from the lookup files table.
 

@@ -15,20 +15,28 @@ from clientlens import schemas
 from clientlens.functions.dates import parse_birth_date
 
 
+# Quotes are doubled inside quoted text, nulls are \\N, and only \\n ends a line.
+CSV_OPTIONS = {"header": True, "nullValue": "\\N", "escape": '"', "lineSep": "\n"}
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options) -> DataFrame:
-    """Read one table with a declared schema, selecting its columns in schema order."""
-    reader = spark.read.schema(schema)
+    """Read one table with a declared schema, selecting its columns in schema order.
+
+    CSV columns are found by their header names, in any order and case, read as text and
+    then cast; further columns are ignored."""
     if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True)
-        reader = reader.option("nullValue", options.pop("nullValue", "\\N"))
-    elif fmt != "parquet":
-        reader = reader.format(fmt)
-    df = reader.options(**options).load(path, format=fmt)
+        text = spark.read.options(**{**CSV_OPTIONS, "multiLine": True, **options}).csv(path)
+        found = {name.strip().lower(): name for name in reversed(text.columns)}
+        missing = [f.name for f in schema.fields if f.name.lower() not in found]
+        if missing:
+            raise ValueError(f"{path} has no column {', '.join(missing)}; its header names {', '.join(text.columns)}")
+        return text.select([F.col(f"`{found[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = spark.read.schema(schema).options(**options).load(path, format=fmt)
     return df.select([f.name for f in schema.fields])
 
 
