@@ -66,13 +66,12 @@ def fit(texts: pd.Series, labels: np.ndarray) -> tuple[np.ndarray, float]:
     return weights * ratio, float(intercept)
 
 
-def learn(labelled: DataFrame) -> tuple[np.ndarray, float]:
-    """Fit on ``labelled(doc_id, text, toxic)``; rows without a label or text don't count.
-    Without any, every text scores 0."""
-    sample = (
-        labelled.where("toxic is not null and text is not null").select("doc_id", "text", F.col("toxic").cast("double"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
-    )
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """Fit on texts of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` names; rows without
+    a label or text don't count. Without any, every text scores 0."""
+    chosen = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("double")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
+    # The chosen ids are few by FIT_ROWS, so only their texts leave the tasks that read them.
+    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = list(batches)
@@ -81,7 +80,7 @@ def learn(labelled: DataFrame) -> tuple[np.ndarray, float]:
             weights, intercept = fit(rows["text"], rows["toxic"].to_numpy())
             yield pd.DataFrame({"weights": [weights.astype(np.float32).tobytes()], "intercept": [intercept]})
 
-    model = sample.coalesce(1).mapInPandas(fitted, "weights binary, intercept double").collect()
+    model = sample.repartition(1).mapInPandas(fitted, "weights binary, intercept double").collect()
     if not model:
         return np.zeros(1 << BUCKET_BITS, np.float32), -np.inf
     return np.frombuffer(model[0].weights, np.float32), model[0].intercept
@@ -108,7 +107,5 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document of ``folder``; a fifth of the ids is held out from learning."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
-    seen = labels.where((id_remainder("doc_id", 5) != 0) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = learn(docs.select("doc_id", "text").join(seen, "doc_id"))
-    out = score(docs, model)
+    out = score(docs, learn(docs, labels.where(id_remainder("doc_id", 5) != 0)))
     return out.select("doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "score", "predicted")

@@ -35,7 +35,7 @@ def test_odd_texts(spark):
     assert found[:3] == [(1, "und"), (2, "und"), (3, "und")] and found[6] == (None, "de") and len(found) == len(ODD)
     assert {r.lang_pred for r in language.predict(docs, {}).collect()} == {"und"}
     none = spark.createDataFrame([], "doc_id long, text string, toxic int")
-    assert {(r.score, r.predicted) for r in toxicity.score(docs, toxicity.learn(none)).collect()} == {(0.0, 0)}
+    assert {(r.score, r.predicted) for r in toxicity.score(docs, toxicity.learn(none, none)).collect()} == {(0.0, 0)}
     one = spark.createDataFrame([(1, "", 1), (2, "", 0), (3, None, 1), (4, "abc", None)], "doc_id long, text string, toxic int")
-    assert toxicity.score(docs, toxicity.learn(one)).count() == len(ODD)
-    assert toxicity.score(none, toxicity.learn(one)).count() == language.predict(none, known).count() == 0
+    assert toxicity.score(docs, toxicity.learn(one, one)).count() == len(ODD)
+    assert toxicity.score(none, toxicity.learn(one, one)).count() == language.predict(none, known).count() == 0
