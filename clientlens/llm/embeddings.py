@@ -26,9 +26,9 @@ from clientlens.llm.tables import read
 from clientlens.operators.graph import link_components
 from clientlens.session import Scratch
 
-CELL_ROWS = 2048
+CELL_ROWS = 8192
 MAX_CELLS = 1024
-TILE_ROWS = 4096
+TILE_ROWS = 8192
 _BLOCK = 512
 
 
