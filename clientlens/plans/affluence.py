@@ -60,6 +60,18 @@ def run_score_affluence(
     write_parquet(rows.select(*schemas.SCORE_COLUMNS), out_path, num_files)
 
 
+def affluence_score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per tenth of the affluence score and income band, over latest record versions."""
+    from clientlens.sources.tables import parse_customer_dates
+
+    inp = Inputs(spark, root)
+    scored = score(parse_customer_dates(latest_versions(inp.raw_customers)), inp.sales, inp.lookups)
+    # Rounding keeps a score such as 0.7 from falling just below its boundary; 1 counts in the last band.
+    tenth = F.least(F.floor(F.round(F.col("affl_score") * 10, 6)), F.lit(9)).cast("int")
+    band = F.format_string("%.1f-%.1f", tenth / 10, (tenth + 1) / 10)
+    return scored.groupBy(band.alias("score_band"), "income").agg(F.count(F.lit(1)).alias("customers"))
+
+
 def score_latest_affluence(
     spark: SparkSession, root: str, list_id: int = rules.MAIN_LIST_ID, as_of=rules.AS_OF, year: int = rules.THRESHOLD_YEAR, q: float = rules.THRESHOLD_QUANTILE
 ) -> DataFrame:

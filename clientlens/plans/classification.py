@@ -100,3 +100,22 @@ def resolve_business_type(spark: SparkSession, root: str) -> DataFrame:
         clean_mobile("MobilePhone").alias("MobilePhone"),
     ).withColumn("EmailDomain", email_domain("EmailAddress"))
     return classify.business_type(rows, inp.lookups).select("CustomerID", "EmailAddress", "MobilePhone", "Business")
+
+
+def business_contact_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose mobile and email name different business types, for directory upkeep."""
+    inp = Inputs(spark, root)
+    rows = inp.raw_customers.where("CustomerID is not null").select(
+        "CustomerID",
+        clean_email("EmailAddress").alias("EmailAddress"),
+        clean_mobile("MobilePhone").alias("MobilePhone"),
+    ).withColumn("EmailDomain", email_domain("EmailAddress"))
+    typed = classify.business_type(rows, inp.lookups, drop=False)
+    return (
+        typed.select(
+            "CustomerID", "EmailAddress", "MobilePhone", F.col("Business2").alias("phone_business"),
+            F.coalesce("isHotel", "isTA", "Business1").alias("email_business"),
+        )
+        .where(F.col("phone_business") != F.col("email_business"))
+        .distinct()
+    )
