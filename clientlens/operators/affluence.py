@@ -30,7 +30,11 @@ def census_matches(customers: DataFrame, lookups: Lookups, list_id: int = rules.
 
     The income columns are null for rows whose key the census lacks.
     """
-    keyed = with_census_key(main_list(customers, list_id), as_of)
+    return match_census(with_census_key(main_list(customers, list_id), as_of), lookups)
+
+
+def match_census(keyed: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add ``income``, ``bias_score`` and ``_census_hit`` by ``abs_col``; null where the census lacks the key."""
     census = lookups.census.select(F.col("gap").alias("abs_col"), "income", F.lit(True).alias("_census_hit"))
     return keyed.join(lookups.small(census), "abs_col", "left").withColumn("bias_score", income_score("income"))
 

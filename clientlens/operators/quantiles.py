@@ -14,10 +14,12 @@ import math
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clientlens.session import Scratch
+
 DEFAULT_ACCURACY = 10_000
 
 
@@ -59,6 +61,32 @@ def exact_percentile(values: DataFrame, col: str, q: float, accuracy: int = DEFA
     return values.sparkSession.createDataFrame([(exact_percentile_value(values, col, q, accuracy),)], schema)
 
 
+def exact_percentile_by(values: DataFrame, col: str, by: str, q: float, scratch: Scratch) -> DataFrame:
+    """``by, rows, value``: the exact discrete percentile of each group, whatever its size.
+
+    Distinct values with their counts are written in sorted ranges. Running totals over the
+    ranges show which one holds a group's percentile, and only that range is searched. Rows
+    without a value are ignored; a null group counts as a group.
+    """
+    counts = values.where(F.col(col).isNotNull()).groupBy(by, F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = scratch.write(counts.repartitionByRange(by, "value").withColumn("part", F.spark_partition_id()), "ranges")
+    group = Window.partitionBy(by)
+    target = F.ceil(F.lit(Decimal(repr(q))) * F.col("rows"))
+    holding = (
+        ranges.groupBy(by, "part").agg(F.sum("n").alias("in_part"))
+        .withColumns({"upto": F.sum("in_part").over(group.orderBy("part")), "rows": F.sum("in_part").over(group)})
+        .withColumns({"before": F.col("upto") - F.col("in_part"), "k": F.greatest(F.lit(1), target)})
+        .where((F.col("before") < F.col("k")) & (F.col("k") <= F.col("upto")))
+        .select(F.col(by).alias("_by"), F.col("part").alias("_part"), "rows", "before", "k")
+    )
+    found = ranges.join(holding, (F.col("part") == F.col("_part")) & F.col(by).eqNullSafe(F.col("_by")))
+    running = F.col("before") + F.sum("n").over(group.orderBy("value"))
+    return (
+        found.withColumn("_reached", running >= F.col("k")).where("_reached")
+        .groupBy(by).agg(F.first("rows").alias("rows"), F.min("value").alias("value"))
+    )
+
+
 def approx_accuracy(relative_error: float) -> int:
     """Sketch accuracy that keeps rank errors within ``relative_error`` with room to spare."""
     return max(1, math.ceil(2.0 / relative_error))

@@ -57,15 +57,41 @@ def spend_threshold(
     return threshold
 
 
-def purchase_scores(peak: DataFrame, threshold: DataFrame) -> DataFrame:
-    """``SalesCustomerID, max_spend, purch_score``: 1.0 at or above the threshold,
-    else max_spend / threshold rounded half-even to 2 places."""
+def purchase_score(max_spend, threshold: DataFrame):
+    """1.0 at or above the threshold, else max_spend / threshold rounded half-even to 2 places."""
     t = threshold.select("upper_threshold").scalar()
-    m = F.col("max_spend")
-    score = F.when(m >= t, F.lit(1.0)).otherwise(round_half_even_ratio(m, t))
+    return F.when(max_spend >= t, F.lit(1.0)).otherwise(round_half_even_ratio(max_spend, t))
+
+
+def purchase_scores(peak: DataFrame, threshold: DataFrame) -> DataFrame:
+    """``SalesCustomerID, max_spend, purch_score``: each buyer's best year against the threshold."""
+    score = purchase_score(F.col("max_spend"), threshold)
     return peak.select("SalesCustomerID", "max_spend", score.alias("purch_score"))
 
 
+def buyer_summary(sales: DataFrame) -> DataFrame:
+    """``SalesCustomerID, purchases, total_spend, last_purchase, max_spend`` over positive sales.
+
+    Copies of a transaction lie in one year, so its distinct transactions are counted per
+    year, in the same aggregation that sums the year's spend.
+    """
+    yearly = (
+        positive_sales(sales)
+        .groupBy("SalesCustomerID", F.year("transaction_datetime").alias("year"))
+        .agg(
+            F.count_distinct("transaction_id").alias("purchases"),
+            F.sum("sales_amt").alias("spend_per_year"),
+            F.max("transaction_datetime").alias("last_purchase"),
+        )
+    )
+    return yearly.groupBy("SalesCustomerID").agg(
+        F.sum("purchases").alias("purchases"),
+        F.sum("spend_per_year").cast("decimal(38,2)").alias("total_spend"),
+        F.max("last_purchase").alias("last_purchase"),
+        F.bround(F.max("spend_per_year"), 2).alias("max_spend"),
+    )
+
+
 def top_by(df: DataFrame, value: str, key: str, k: int, rank: str = "rank") -> DataFrame:
     """The k rows with the largest ``value`` (ties by ``key`` ascending), numbered from 1.
 

@@ -33,22 +33,53 @@ def latest_versions(customers: DataFrame, columns=schemas.CUSTOMER_COLUMNS) -> D
     return best.select(*[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
-def version_history(customers: DataFrame, columns=schemas.CUSTOMER_COLUMNS) -> DataFrame:
-    """Every distinct version of each customer, numbered from 1, with validity ranges."""
+def numbered_versions(customers: DataFrame, columns=schemas.CUSTOMER_COLUMNS) -> DataFrame:
+    """Every distinct version of each customer with all its columns, ``version`` (from 1, oldest
+    first), ``valid_to`` (the next version's ModifiedDate) and ``is_current``."""
     versions = customers.where(F.col("CustomerID").isNotNull()).select(*columns).distinct()
     w = Window.partitionBy("CustomerID").orderBy(F.col("ModifiedDate").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in columns])
     return versions.select(
-        "CustomerID",
+        "*",
         F.row_number().over(w).cast("int").alias("version"),
-        "ModifiedDate",
         F.lead("ModifiedDate").over(w).alias("valid_to"),
         F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
-        "EmailAddress",
-        "MobilePhone",
-        "Postcode",
     )
 
 
+def version_history(customers: DataFrame, columns=schemas.CUSTOMER_COLUMNS) -> DataFrame:
+    """Every distinct version of each customer, numbered from 1, with validity ranges."""
+    return numbered_versions(customers, columns).select(
+        "CustomerID", "version", "ModifiedDate", "valid_to", "is_current", "EmailAddress", "MobilePhone", "Postcode"
+    )
+
+
+def with_version_in_force(sales: DataFrame, customers: DataFrame, details=("CustomerListID", "Postcode", "State")) -> DataFrame:
+    """Sales with ``version`` and ``details`` of the customer record in force at each sale.
+
+    That is the last version modified by then (an unknown date counts as always), or the
+    first version for earlier sales; null when no customer matches. Each version becomes a
+    span of time and the spans of one customer never overlap, so a sale meets one of them
+    at most. A buyer with very many sales is split by adaptive skew handling.
+    """
+    versions = numbered_versions(customers)
+    first = F.col("version") == 1
+    spans = versions.select(
+        F.col("CustomerID").alias("_id"),
+        "version",
+        *details,
+        F.when(~first, F.col("ModifiedDate")).alias("_from"),
+        F.col("valid_to").alias("_to"),
+        "is_current",
+    ).where(F.col("is_current") | (F.col("_to").isNotNull() & (F.col("_from").isNull() | (F.col("_from") < F.col("_to")))))
+    at = F.col("transaction_datetime")
+    met = (
+        (F.col("SalesCustomerID") == F.col("_id"))
+        & (F.col("_from").isNull() | (F.col("_from") <= at))
+        & (F.col("is_current") | (at < F.col("_to")))
+    )
+    return sales.join(spans, met, "left").select(*sales.columns, "version", *details)
+
+
 def merge_versions(master: DataFrame, batch: DataFrame, columns=schemas.CUSTOMER_COLUMNS) -> DataFrame:
     """The master after merging ``batch``: a row replaces the stored one only when it
     would be chosen over it; new ids are inserted; null ids are skipped."""

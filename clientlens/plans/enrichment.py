@@ -28,8 +28,8 @@ def enrich(customers: DataFrame, lookups: Lookups, list_id: int = rules.MAIN_LIS
     return enrich_rows(df, lookups, as_of)
 
 
-def enrich_rows(df: DataFrame, lookups: Lookups, as_of=rules.AS_OF) -> DataFrame:
-    """Enrich already filtered, date-parsed contact rows."""
+def enrich_rows(df: DataFrame, lookups: Lookups, as_of=rules.AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Enrich already filtered, date-parsed contact rows; columns named in ``keep`` pass through."""
     df = cleanse_contacts(df)
     df = df.withColumn("Age", age_in_years("DateOfBirth", as_of))
     df = gender.infer_gender(df, lookups)
@@ -39,7 +39,7 @@ def enrich_rows(df: DataFrame, lookups: Lookups, as_of=rules.AS_OF) -> DataFrame
     df = classify.education_by_domain(df, lookups)
     df = df.withColumn("StudentOrStaff", classify.student_or_staff())
     df = classify.business_type(df, lookups)
-    return df.select(*schemas.ENRICHED_COLUMNS)
+    return df.select(*schemas.ENRICHED_COLUMNS, *keep)
 
 
 def enrich_customers(spark: SparkSession, root: str, list_id: int = rules.MAIN_LIST_ID, as_of=rules.AS_OF) -> DataFrame:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from clientlens import rules
 from clientlens.operators import quantiles, spend
+from clientlens.operators.versions import latest_versions
 from clientlens.plans.inputs import Inputs
+from clientlens.plans.versions import LATEST_CUSTOMER_VERSIONS_SQL
+from clientlens.session import Scratch
 from clientlens.sources.sinks import write_parquet
 from clientlens.sources.tables import read_sales_facts
 
@@ -33,6 +36,25 @@ def spend_threshold(spark: SparkSession, root: str, year: int = rules.THRESHOLD_
     return t.select(F.col("upper_threshold").cast("double"))
 
 
+def spend_threshold_by_list(spark: SparkSession, root: str, year: int = rules.THRESHOLD_YEAR, q: float = rules.THRESHOLD_QUANTILE) -> DataFrame:
+    """The year's exact spend threshold per customer list, beside the one over all lists.
+
+    A buyer belongs to the list of its latest record version; buyers without one form the
+    null list.
+    """
+    yearly = _yearly_of(spark, root, year)
+    overall = spend.spend_threshold(yearly, year, q).first()["upper_threshold"]
+    lists = latest_versions(Inputs(spark, root).raw_customers).select("CustomerID", "CustomerListID")
+    values = yearly.join(lists, F.col("SalesCustomerID") == F.col("CustomerID"), "left")
+    found = quantiles.exact_percentile_by(values, "spend_per_year", "CustomerListID", q, Scratch(spark, "spend_threshold_by_list"))
+    return found.select(
+        "CustomerListID",
+        F.col("rows").alias("buyers"),
+        F.col("value").cast("double").alias("upper_threshold"),
+        F.lit(overall).cast("double").alias("overall_threshold"),
+    )
+
+
 def spend_threshold_approx(
     spark: SparkSession, root: str, year: int = rules.THRESHOLD_YEAR, quantiles_=(0.1, 0.8), relative_error: float = 0.1
 ) -> DataFrame:
@@ -102,6 +124,16 @@ WITH v AS (SELECT spend_per_year AS s FROM ({YEARLY_SPEND_SQL}) y WHERE year = 2
 SELECT CAST(MIN(s) AS DOUBLE) AS upper_threshold FROM r WHERE cd >= 0.8
 """
 
+SPEND_THRESHOLD_BY_LIST_2017_SQL = f"""
+WITH l AS (SELECT CustomerID, CustomerListID FROM ({LATEST_CUSTOMER_VERSIONS_SQL}) c),
+     v AS (SELECT l.CustomerListID, spend_per_year AS s
+           FROM ({YEARLY_SPEND_SQL}) y LEFT JOIN l ON l.CustomerID = y.SalesCustomerID WHERE year = 2017),
+     r AS (SELECT *, cume_dist() OVER (PARTITION BY CustomerListID ORDER BY s) AS cd FROM v)
+SELECT CustomerListID, COUNT(*) AS buyers, CAST(MIN(s) FILTER (WHERE cd >= 0.8) AS DOUBLE) AS upper_threshold,
+       (SELECT upper_threshold FROM ({SPEND_THRESHOLD_2017_SQL}) t) AS overall_threshold
+FROM r GROUP BY 1
+"""
+
 PURCHASE_SCORES_2017_SQL = f"""
 WITH p AS ({PEAK_SPEND_SQL}),
      v AS (SELECT spend_per_year AS s FROM ({YEARLY_SPEND_SQL}) y WHERE year = 2017),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientlens import schemas
-from clientlens.operators.versions import latest_versions, merge_versions, version_history
+from clientlens.operators.spend import dedupe_sales
+from clientlens.operators.versions import latest_versions, merge_versions, version_history, with_version_in_force
 from clientlens.plans.inputs import Inputs
 from clientlens.session import work_dir
 from clientlens.sources.sinks import write_parquet
@@ -22,6 +23,27 @@ def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
     return version_history(Inputs(spark, root).raw_customers)
 
 
+SALES_WITH_VERSION_COLUMNS = ["transaction_id", "SalesCustomerID", "transaction_datetime", "sales_amt"]
+
+
+def sales_with_version(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    return with_version_in_force(dedupe_sales(sales.select(*SALES_WITH_VERSION_COLUMNS)).drop("copies"), customers)
+
+
+def sales_with_customer_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction once, with the customer record version in force when it was made."""
+    inp = Inputs(spark, root)
+    return sales_with_version(inp.sales, inp.raw_customers)
+
+
+def write_sales_with_version(spark: SparkSession, sales_path: str, customers_path: str, out_path: str, num_files: int | None = None) -> None:
+    """Overwrite ``out_path`` with the sales fact table keyed by transaction."""
+    from clientlens.sources.tables import read_customer_records, read_sales_facts
+
+    facts = sales_with_version(read_sales_facts(spark, sales_path), read_customer_records(spark, customers_path))
+    write_parquet(facts, out_path, num_files)
+
+
 def write_version_history(spark: SparkSession, customers_path: str, out_path: str) -> None:
     """Overwrite ``out_path`` with the version history keyed by (CustomerID, version).
 
@@ -116,3 +138,13 @@ SELECT CustomerID, CAST(row_number() OVER w AS INTEGER) AS version, ModifiedDate
 FROM (SELECT DISTINCT {_COLUMNS} FROM customer_records WHERE CustomerID IS NOT NULL) d
 WINDOW w AS (PARTITION BY CustomerID ORDER BY {_OLDEST_FIRST})
 """
+
+SALES_WITH_CUSTOMER_VERSION_SQL = f"""
+WITH v AS (SELECT *, CAST(row_number() OVER (PARTITION BY CustomerID ORDER BY {_OLDEST_FIRST}) AS INTEGER) AS version
+           FROM (SELECT DISTINCT {_COLUMNS} FROM customer_records WHERE CustomerID IS NOT NULL) d),
+     s AS (SELECT DISTINCT transaction_id, SalesCustomerID, transaction_datetime, sales_amt FROM sales_facts)
+SELECT s.*, v.version, v.CustomerListID, v.Postcode, v.State
+FROM s LEFT JOIN v ON v.CustomerID = s.SalesCustomerID
+  AND (v.version = 1 OR v.ModifiedDate IS NULL OR v.ModifiedDate <= s.transaction_datetime)
+QUALIFY row_number() OVER (PARTITION BY s.transaction_id ORDER BY v.version DESC) = 1
+"""
