@@ -45,6 +45,25 @@ def _parser() -> argparse.ArgumentParser:
     sp.add_argument("--year", type=int, default=rules.THRESHOLD_YEAR)
     sp.add_argument("--quantile", type=float, default=rules.THRESHOLD_QUANTILE)
     sp.add_argument("--files", type=int)
+    sp = job("profiles", "write one complete profile per main-list customer", "customers", "sales", "lookups", "out")
+    sp.add_argument("--list-id", type=int, default=rules.MAIN_LIST_ID)
+    sp.add_argument("--as-of", default=rules.AS_OF)
+    sp.add_argument("--year", type=int, default=rules.THRESHOLD_YEAR)
+    sp.add_argument("--files", type=int)
+    sp = job("mailing-list", "list affluent private customers by email address", "customers", "sales", "lookups", "out")
+    sp.add_argument("--exclude", nargs="*", default=list(rules.EXCLUDED_EMAIL_SUBSTRINGS), help="drop addresses that hold any of these")
+    sp.add_argument("--threshold", type=float, default=rules.AFFLUENCE_THRESHOLD)
+    sp.add_argument("--files", type=int)
+    sp = job("compare-scores", "compare two scoring runs of main-list customers", "customers", "sales", "lookups", "out")
+    for run in ("earlier", "later"):
+        sp.add_argument(f"--{run}-year", type=int, required=True, help=f"threshold year of the {run} run")
+        sp.add_argument(f"--{run}-as-of", required=True, help=f"scoring date of the {run} run")
+    sp.add_argument("--list-id", type=int, default=rules.MAIN_LIST_ID)
+    sp.add_argument("--files", type=int)
+    sp = job("predict-top-spenders", "predict a year's top spenders from earlier sales", "sales", "out")
+    sp.add_argument("--year", type=int, default=rules.THRESHOLD_YEAR)
+    sp = job("sales-versions", "write each sale with the customer record version in force", "sales", "customers", "out")
+    sp.add_argument("--files", type=int)
     sp = job("quarantine", "split customer rows into accepted and rejected outputs", "customers", "accepted", "rejected")
     sp.add_argument("--list-id", type=int, default=rules.MAIN_LIST_ID)
     job("import", "load CSV exports of customers and sales into Parquet tables", "customers", "sales", "out")
@@ -76,6 +95,34 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.customers, args.sales, args.lookups, args.out, args.files,
             list_id=args.list_id, as_of=args.as_of, year=args.year, q=args.quantile,
         )
+    elif args.job == "profiles":
+        from clientlens.plans.profiles import run_customer_profiles
+
+        run_customer_profiles(
+            spark, args.customers, args.sales, args.lookups, args.out, args.files,
+            list_id=args.list_id, as_of=args.as_of, year=args.year,
+        )
+    elif args.job == "mailing-list":
+        from clientlens.plans.profiles import run_mailing_list
+
+        run_mailing_list(
+            spark, args.customers, args.sales, args.lookups, args.out, args.threshold, tuple(args.exclude), args.files
+        )
+    elif args.job == "compare-scores":
+        from clientlens.plans.profiles import run_affluence_changes
+
+        run_affluence_changes(
+            spark, args.customers, args.sales, args.lookups, args.out, args.files, list_id=args.list_id,
+            earlier=(args.earlier_year, args.earlier_as_of), later=(args.later_year, args.later_as_of),
+        )
+    elif args.job == "predict-top-spenders":
+        from clientlens.plans.prediction import run_predict_top_spenders
+
+        print(json.dumps({"area_under_roc": run_predict_top_spenders(spark, args.sales, args.out, args.year)}))
+    elif args.job == "sales-versions":
+        from clientlens.plans.versions import write_sales_with_version
+
+        write_sales_with_version(spark, args.sales, args.customers, args.out, args.files)
     elif args.job == "quarantine":
         from clientlens.plans.quality import run_quarantine
 

@@ -12,6 +12,8 @@ CASES = [
     (spend.yearly_spend_report, spend.YEARLY_SPEND_SQL),
     (spend.peak_spend, spend.PEAK_SPEND_SQL),
     (spend.spend_threshold, spend.SPEND_THRESHOLD_2017_SQL),
+    (spend.spend_threshold_by_list, spend.SPEND_THRESHOLD_BY_LIST_2017_SQL),
+    (versions.sales_with_customer_version, versions.SALES_WITH_CUSTOMER_VERSION_SQL),
     (spend.purchase_scores, spend.PURCHASE_SCORES_2017_SQL),
     (spend.top_spenders, spend.TOP_SPENDERS_SQL),
     (spend.late_sales_by_year, spend.LATE_SALES_BY_YEAR_SQL),
