@@ -12,6 +12,7 @@ from clientlens.operators.spend import dedupe_sales
 from clientlens.operators.versions import latest_versions, merge_versions, version_history, with_version_in_force
 from clientlens.plans.inputs import Inputs
 from clientlens.session import work_dir
+from clientlens.sources.folders import numbered_folders
 from clientlens.sources.sinks import write_parquet
 
 
@@ -64,51 +65,60 @@ class MergeReport:
 
 
 class CustomerMaster:
-    """A customer master table keyed by CustomerID, stored as numbered snapshots.
+    """A customer master table keyed by CustomerID, stored in hash buckets of that id.
 
-    Each merge writes the next snapshot under ``root`` and leaves older ones
-    in place; readers take the newest complete one. A merge keeps, per id,
-    the version that the latest-version order prefers, so merging batches in
-    any order, or a batch twice, gives the same master.
+    Each merge writes a numbered version under ``root`` that holds only the buckets its batch
+    touches, so its cost follows the batch, not the master. Readers take every bucket
+    from the newest finished version that has it. A merge keeps, per id, the version that the
+    latest-version order prefers, so merging batches in any order, or a batch twice, gives the
+    same master. Older versions stay readable; ``superseded`` names the folders that the newest
+    one no longer needs.
+
+    ``buckets`` counts only for a new master: choose it so that one bucket fits a task. One merge
+    may run at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+        made = numbered_folders(spark, root.rstrip("/"), "buckets", complete=False)
+        self.buckets = next(iter(made), buckets)
+        self.root = f"{root.rstrip('/')}/buckets={self.buckets}"
 
     def versions(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
-
-    def read(self) -> DataFrame:
-        versions = self.versions()
-        if not versions:
+        return list(numbered_folders(self.spark, self.root, "v"))
+
+    def _folders(self, version: int | None = None) -> tuple[dict[int, str], list[str]]:
+        """The folder of every bucket as of ``version``, and the older folders they replace."""
+        current: dict[int, str] = {}
+        replaced = []
+        for number, path in numbered_folders(self.spark, self.root, "v").items():
+            if version is None or number <= version:
+                written = numbered_folders(self.spark, path, "bucket", complete=False)
+                replaced += [current[b] for b in written if b in current]
+                current.update(written)
+        return current, replaced
+
+    def superseded(self) -> list[str]:
+        return self._folders()[1]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schemas.CUSTOMER_RECORDS)
-        return self.spark.read.schema(schemas.CUSTOMER_RECORDS).parquet(self._path(versions[-1]))
+        return self.spark.read.schema(schemas.CUSTOMER_RECORDS).parquet(*folders)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The master as of ``version``, by default the newest."""
+        return self._read(list(self._folders(version)[0].values()))
 
     def merge(self, batch: DataFrame) -> MergeReport:
-        skipped = batch.where(F.col("CustomerID").isNull()).count()
-        versions = self.versions()
-        version = (versions[-1] + 1) if versions else 1
-        merged = merge_versions(self.read(), batch)
-        path = self._path(version)
-        write_parquet(merged, path)
+        bucket = F.when(F.col("CustomerID").isNotNull(), F.pmod(F.hash("CustomerID"), F.lit(self.buckets)))
+        rows = {r["bucket"]: r["count"] for r in batch.groupBy(bucket.alias("bucket")).count().collect()}
+        skipped = rows.pop(None, 0)
+        stored = self._read([path for b, path in self._folders()[0].items() if b in rows])
+        version = max(self.versions(), default=0) + 1
+        path = f"{self.root}/v={version:08d}"
+        merged = merge_versions(stored, batch).withColumn("bucket", bucket)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
         return MergeReport(version, path, skipped)
 
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-import os
 import tempfile
 
 from clientlens import cli, schemas
 from clientlens.plans import affluence, enrichment
+from clientlens.plans.versions import CustomerMaster
 from clientlens.sources.tables import table_path
 from tests.helpers import assert_same_rows
 
@@ -41,6 +41,5 @@ def test_quarantine_and_merge_commands(spark, sf_dir, capsys):
     second = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert (first["version"], second["version"]) == (1, 2)
     assert first["skipped_null_ids"] == spark.read.parquet(customers).where("CustomerID IS NULL").count()
-    one = spark.read.parquet(os.path.join(out, "master", "v=00000001")).toPandas()
-    two = spark.read.parquet(os.path.join(out, "master", "v=00000002")).toPandas()
-    assert_same_rows(one, two)
+    master = CustomerMaster(spark, f"{out}/master")
+    assert_same_rows(master.read(1).toPandas(), master.read(2).toPandas())

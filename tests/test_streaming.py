@@ -43,7 +43,10 @@ def test_yearly_spend_stream_survives_restart(spark, sf_dir):
     changes, checkpoint = os.path.join(base, "changes"), os.path.join(base, "checkpoint")
     for batch in (parts[:1], parts[1:3], parts[3:]):
         _arrive(batch, inbox)
-        stream_spend.start_yearly_spend_stream(spark, inbox, changes, checkpoint, max_files_per_trigger=1).awaitTermination()
+        stream_spend.start_yearly_spend_stream(
+            spark, inbox, changes, checkpoint, max_files_per_trigger=1, compact_every=2
+        ).awaitTermination()
+    assert "upto=1" in os.listdir(changes)
     got = stream_spend.current_yearly_spend(spark, changes)
     assert_same_rows(got.toPandas(), spend.yearly_spend(spark, sf_dir).toPandas())
     peak = stream_spend.peak_spend(got)

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from clientlens.plans import cleansing, quality, versions
 from clientlens.plans.versions import CustomerMaster
@@ -30,6 +31,20 @@ def test_master_merge_in_batches_any_order(spark, sf_dir, duck):
     _check(versions.upsert_customer_master(spark, sf_dir), duck, LATEST_SQL)
 
 
+def test_small_batch_rewrites_only_its_buckets(spark, sf_dir):
+    rows = read_customer_records(spark, os.path.join(sf_dir, "customer_records.parquet"))
+    root = os.path.join(tempfile.mkdtemp(prefix="master-"), "master")
+    CustomerMaster(spark, root, buckets=16).merge(rows)
+    one = rows.where("CustomerID IS NOT NULL").limit(1).withColumn("ModifiedDate", F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"))
+    one = one.withColumn("City", F.lit("Newtown"))
+    master = CustomerMaster(spark, root)
+    report = master.merge(one)
+    assert master.buckets == 16 and len([f for f in os.listdir(report.path) if f.startswith("bucket=")]) == 1
+    assert len(master.superseded()) == 1
+    before, after = master.read(1), master.read()
+    assert after.count() == before.count() and after.exceptAll(before).collect() == one.collect()
+
+
 def test_duplicate_customer_groups(spark, sf_dir, duck):
     got = quality.duplicate_customer_groups(spark, sf_dir).toPandas()
     rows = duck.sql(
