@@ -6,9 +6,10 @@ import json
 import tempfile
 
 from clientlens import cli, schemas
-from clientlens.plans import affluence, enrichment
+from clientlens.plans import affluence, enrichment, profiles
 from clientlens.plans.versions import CustomerMaster
 from clientlens.sources.tables import table_path
+from tests.conftest import sample_dir
 from tests.helpers import assert_same_rows
 
 
@@ -43,3 +44,18 @@ def test_quarantine_and_merge_commands(spark, sf_dir, capsys):
     assert first["skipped_null_ids"] == spark.read.parquet(customers).where("CustomerID IS NULL").count()
     master = CustomerMaster(spark, f"{out}/master")
     assert_same_rows(master.read(1).toPandas(), master.read(2).toPandas())
+
+
+def test_profile_and_prediction_commands(spark, capsys):
+    folder, out = sample_dir("sf0.001"), tempfile.mkdtemp(prefix="cli-")
+    customers, sales, lookups = (table_path(folder, n) for n in ("customer_records", "sales_facts", "lookup_files"))
+    inputs = ["--customers", customers, "--sales", sales, "--lookups", lookups]
+    cli.main(["profiles", *inputs, "--out", f"{out}/profiles"])
+    assert spark.read.parquet(f"{out}/profiles").count() == enrichment.enrich_latest_customers(spark, folder).count()
+    runs = ["--earlier-year", "2016", "--earlier-as-of", "2017-01-01", "--later-year", "2017", "--later-as-of", "2018-01-01"]
+    cli.main(["compare-scores", *inputs, *runs, "--out", f"{out}/changes"])
+    assert_same_rows(spark.read.parquet(f"{out}/changes").toPandas(), profiles.affluence_changes(spark, folder).toPandas())
+    cli.main(["sales-versions", "--sales", sales, "--customers", customers, "--out", f"{out}/facts"])
+    assert spark.read.parquet(f"{out}/facts").count() == spark.read.parquet(sales).select("transaction_id").distinct().count()
+    cli.main(["predict-top-spenders", "--sales", sales, "--out", f"{out}/predicted"])
+    assert 0.5 < json.loads(capsys.readouterr().out.strip().splitlines()[-1])["area_under_roc"] <= 1
