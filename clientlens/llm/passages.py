@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clientlens.llm import words
 from clientlens.llm.tables import read
+from clientlens.operators.hot_keys import hot_results, join_results
 from clientlens.session import Scratch
 
 MIN_WORDS = 25
@@ -69,8 +70,10 @@ def find(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     cuts = scratch.write(keyed.mapInPandas(cut, f"doc_id {id_type}, row long, place int, digest long, words int, start int, end int"), "units")
     at = F.struct("doc_id", "row", "place")
-    first = cuts.groupBy("digest").agg(F.min(at).alias("first"), F.max(at).alias("last")).where(F.col("first") != F.col("last"))
-    repeated = cuts.join(first.select("digest", "first"), "digest").where(
+    first = scratch.write(
+        cuts.groupBy("digest").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"), "repeated"
+    )
+    repeated = join_results(cuts, first, "digest", hot_results(first, "copies", cuts.count())).where(
         (F.col("row") != F.col("first.row")) | (F.col("place") != F.col("first.place"))
     )
     run = F.col("place") - F.row_number().over(Window.partitionBy("row").orderBy("place"))
