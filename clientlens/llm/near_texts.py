@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from clientlens.llm.tables import read
 from clientlens.llm.words import shingle_sets
 from clientlens.operators.graph import link_components, links_by_key
+from clientlens.operators.hot_keys import hot_results, join_results
 from clientlens.session import Scratch
 
 SKETCH = 48
@@ -65,8 +66,11 @@ def group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
         filled.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")).select("digest", "first.*"),
         "classes",
     )
-    families = scratch.write(link_components(links_by_key(rare_values(classes, percent))), "families")
-    links = scratch.write(_links(texts, families.join(classes.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), width, percent), "links")
+    families = link_components(links_by_key(rare_values(classes, percent, scratch), scratch))
+    families = scratch.write(families.join(classes.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), "families")
+    for done in ("edges", "values"):
+        scratch.remove(done)
+    links = scratch.write(_links(texts, families, width, percent), "links")
     groups = classes.select("digest", "doc_id").join(
         link_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left"
     ).select("digest", F.coalesce("component", "doc_id").alias("component_id"))
@@ -77,14 +81,15 @@ def group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     )
 
 
-def rare_values(classes: DataFrame, percent: int) -> DataFrame:
-    """``node, key``: the sketch values by which each text is listed."""
+def rare_values(classes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """``node, key``: the sketch values by which each text is listed. Reads how many texts
+    have each value from a table of ``scratch``."""
     size = F.size("sketch")
     needed = F.when(size < SKETCH, F.ceil(size * F.lit(percent) / 100)).otherwise(SHARED).cast("int")
     values = classes.select("doc_id", needed.alias("needed"), F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = scratch.write(values.groupBy("value").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "values")
     return (
-        values.join(shared, "value")
+        join_results(values, shared, "value", hot_results(shared, "texts", classes.count() * SKETCH))
         .groupBy("doc_id", "needed").agg(F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("found"))
         .where(F.size("found") >= F.col("needed"))
         .select(F.col("doc_id").alias("node"), F.explode(F.slice("found", F.lit(1), F.size("found") - F.col("needed") + 1)).alias("key"))
@@ -95,9 +100,10 @@ def rare_values(classes: DataFrame, percent: int) -> DataFrame:
 def _links(texts: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect the members of each family as all their links do."""
     sizes = families.groupBy("component").agg(
-        F.greatest(F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count(F.lit(1)) / TILE_TEXTS)).alias("parts")
+        F.greatest(F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count(F.lit(1)) / TILE_TEXTS)).alias("parts"),
+        F.count(F.lit(1)).alias("texts"),
     )
-    members = families.join(sizes, "component").select(
+    members = join_results(families, sizes, "component", hot_results(sizes, "texts", families.count())).select(
         F.col("node").alias("doc_id"), F.col("component").alias("family"), "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")
     )
 
