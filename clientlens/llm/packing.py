@@ -11,7 +11,6 @@ emits the rest as they are. This bounds every task, the last one included.
 from __future__ import annotations
 
 import os
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -33,7 +32,7 @@ PASSED_ON = 1000
 NEARLY_FULL = 0.995
 KNOWN_WORDS = 1_000_000
 
-_PIECES = "doc_id {}, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id {}, piece int, start long, length long, ids binary"
 
 
 class Words:
@@ -91,8 +90,9 @@ def words_of(path: str) -> Words:
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32``: each row of ``docs(doc_id, text)`` as token
-    ids with an end mark, cut only where longer than ``capacity``. A null text counts as empty."""
+    """``doc_id, piece, start, length, ids``: each row of ``docs(doc_id, text)`` as token ids
+    with an end mark, cut only where longer than ``capacity``. ids are little-endian 32-bit
+    integers. A null text counts as empty."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, end = words_of(tokenizer), np.array([END_OF_DOCUMENT], "<u4").tobytes()
@@ -102,8 +102,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
                 ids += end
                 for i, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((place, i, at // 4, len(part) // 4, zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((place, i, at // 4, len(part) // 4, part))
+            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
             yield out.assign(doc_id=batch["doc_id"].to_numpy()[out["doc_id"]])
 
     return docs.select("doc_id", "text").mapInPandas(cut, _PIECES.format(docs.schema["doc_id"].dataType.simpleString()))
@@ -146,7 +146,7 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     places = stored.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(leaves)).alias("node")).groupBy("node").applyInPandas(
         leaf, "row long, length long, bin long, offset long"
     )
-    placed = scratch.write(stored.select("row", "item").join(places, "row"), "placed")
+    placed = scratch.write(places, "placed")
     # Underfull sequences: where each one (bin) now lies, in a sequence (target) of its node.
     open_ = placed.groupBy("bin").agg(F.sum("length").alias("fill")).where(F.col("fill") < NEARLY_FULL * capacity).select(
         "bin", F.shiftright("bin", 32).alias("node"), F.col("bin").alias("target"), F.lit(0).cast("long").alias("shift"), "fill"
@@ -165,10 +165,12 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         moves = ended if moves is None else moves.unionByName(ended)
         open_ = merged.where("not ends").drop("ends")
     if moves is None:
-        return placed.select("item.*", F.col("bin").alias("sequence_id"), "offset")
-    return placed.join(moves.select("bin", "target", "shift"), "bin", "left").select(
-        "item.*", F.coalesce("target", "bin").alias("sequence_id"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")
-    )
+        ends = placed.select("row", F.col("bin").alias("sequence_id"), "offset")
+    else:
+        ends = placed.join(moves.select("bin", "target", "shift"), "bin", "left").select(
+            "row", F.coalesce("target", "bin").alias("sequence_id"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")
+        )
+    return stored.select("row", "item").join(ends, "row").select("item.*", "sequence_id", "offset")
 
 
 def merge(part: pd.DataFrame, capacity: int) -> pd.DataFrame:
@@ -185,9 +187,11 @@ def merge(part: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Pack all documents of ``folder`` into sequences of 4096 tokens. The tokenizer file is
-    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names, unless given."""
-    return pack(pieces(read(spark, folder, "documents"), tokenizer or default_tokenizer()))
+    """Pack all documents of ``folder`` into sequences of 4096 tokens, and give the CRC-32 of
+    each piece's ids. The tokenizer file is ``word_bpe_49k.json`` in the folder that
+    TOKENIZER_DIR names, unless given."""
+    packed = pack(pieces(read(spark, folder, "documents"), tokenizer or default_tokenizer()))
+    return packed.select(*[F.crc32(c).alias("ids_crc32") if c == "ids" else c for c in packed.columns])
 
 
 def default_tokenizer() -> str:

@@ -1,7 +1,6 @@
 """Packed sequences: whole texts in gapless sequences, and few of them."""
 
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -41,11 +40,11 @@ def test_pieces_hold_whole_texts(spark):
     tokenizer = Tokenizer.from_file(path)
     texts = [None, "", " \n", "It's  OK.\n\nDon't <|endoftext|>stop\tNOW... (x)", "ΟΔΟΣ é é ́x İ  q\x85\x1cz", "wort " * 9000, "y" * 30000, "same", "same"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 piece", "2 start")
-    found = {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in packing.pieces(docs, path).collect()}
+    found = {(r.doc_id, r.piece): (r.start, r.length, bytes(r.ids)) for r in packing.pieces(docs, path).collect()}
     expected = {}
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         for piece, at in enumerate(range(0, len(ids), 4096)):
             part = ids[at : at + 4096]
-            expected[i, piece] = (at, len(part), zlib.crc32(part.tobytes()))
+            expected[i, piece] = (at, len(part), part.tobytes())
     assert found == expected

@@ -19,3 +19,4 @@ def test_run_packs_what_is_left(spark):
     packed = corpus_pipeline.run(spark, sample_dir("sf0.001"))
     rows = packed.groupBy("sequence_id").agg({"length": "sum"}).collect()
     assert rows and max(r[1] for r in rows) <= 4096
+    assert packed.where("ids IS NULL OR octet_length(ids) != 4 * length").count() == 0
