@@ -85,7 +85,8 @@ def rare_values(classes: DataFrame, percent: int, scratch: Scratch) -> DataFrame
     """``node, key``: the sketch values by which each text is listed. Reads how many texts
     have each value from a table of ``scratch``."""
     size = F.size("sketch")
-    needed = F.when(size < SKETCH, F.ceil(size * F.lit(percent) / 100)).otherwise(SHARED).cast("int")
+    # A longer partner's sketch lacks some values of a short text, so never ask for more than SHARED.
+    needed = F.least(F.ceil(size * F.lit(percent) / 100), F.lit(SHARED)).cast("int")
     values = classes.select("doc_id", needed.alias("needed"), F.explode("sketch").alias("value"))
     shared = scratch.write(values.groupBy("value").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "values")
     return (

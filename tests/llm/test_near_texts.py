@@ -47,6 +47,16 @@ def test_groups_match_all_pairs(spark, monkeypatch):
         assert found == plain_groups(docs, width)
 
 
+def test_short_texts_link_with_longer_ones_that_hold_them(spark):
+    docs = []
+    for i in range(100):
+        text = [f"t{i}w{k}" for k in range(62)]
+        docs += [(2 * i, " ".join(text[:51])), (2 * i + 1, " ".join(text[:62]))]
+    rows = near_texts.group(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.n_shingles for r in rows} == {47, 58}
+    assert [r.doc_id for r in rows if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_one_of_each_group_stays(spark):
     same = " ".join(f"w{i}" for i in range(60))
     frame = spark.createDataFrame([(3, same, "x"), (1, same.upper(), "y"), (1, same.upper(), "y"), (5, None, None), (None, "a b", "z")], "doc_id long, text string, kept string")
