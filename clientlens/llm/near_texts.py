@@ -162,10 +162,17 @@ def union_estimate(one: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def drop_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, in the same columns.
-    Of rows that share a doc_id one stays."""
-    kept = group(docs, width, percent).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row of each group of near duplicates, in the same columns: the one
+    with the smallest doc_id, a null one first. Only texts decide what is a copy, so rows
+    that share a doc_id or have none stay if their texts differ. Texts without a word stay."""
+    scratch = Scratch(docs.sparkSession, "copies")
+    rows = scratch.write(docs.select(F.struct("*").alias("item"), F.monotonically_increasing_id().alias("row")), "rows")
+    groups = group(rows.select(F.col("row").alias("doc_id"), "item.text"), width, percent)
+    kept = (
+        groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "item.doc_id"), "row")
+        .groupBy("component_id").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
+    )
+    return rows.join(kept, "row", "left_semi").select("item.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,5 +65,12 @@ def test_one_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0) for r in left.collect()) == [0, 1, 5]
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    frame = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, None), (None, "")], "doc_id long, text string")
+    left = [(r.doc_id, r.text) for r in near_texts.drop_copies(frame).collect()]
+    assert sorted(left, key=str) == sorted([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, None), (None, "")], key=str)
+
+
 def test_empty_table(spark):
     assert near_texts.group(spark.createDataFrame([], "doc_id long, text string")).count() == 0
