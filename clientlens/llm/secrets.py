@@ -26,12 +26,14 @@ from clientlens.llm.tables import read
 class Rule(NamedTuple):
     """A secret is the longest match of ``head``, then at least ``least`` signs of ``body``.
 
-    A shorter body makes no secret, but what it covers can't begin another of its kind."""
+    A shorter body makes no secret, but what it covers can't begin another of its kind.
+    ``rest``, a regular expression, adds what follows the body and belongs to the secret."""
 
     kind: str
     head: str
     body: str
     least: int
+    rest: str = ""
 
 
 def _either_case(pattern: str) -> str:
@@ -39,13 +41,21 @@ def _either_case(pattern: str) -> str:
 
 
 _NAMES = _either_case("(password|passwd|secret|token|api_?key)")
+#: The rest of a private key: all up to its END line or, without one before the next BEGIN,
+#: header lines, lines of base64 signs only, and long base64 words. Line breaks may be
+#: escaped, as in JSON, and lines quoted or indented.
+_BREAK = r"""(?:[\s"'+,;>#*|]|\\[nrt])*+"""
+_KEY_REST = (
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:[A-Z][A-Za-z]*-[A-Za-z]+: [^\r\n\\]*+|[A-Za-z0-9+/]{{32,}}+=*+|[A-Za-z0-9+/]++=*+(?=[\x20\t\r\"',;]*(?:\n|\\[nr]|\Z))))*+)"
+)
 RULES = (
     Rule("assign", _NAMES + r"""["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 8),
     Rule("access", "AKIA", "[A-Z0-9]", 12),
     Rule("hex", "", "[0-9a-f]", 32),
     Rule("github", "gh[opsru]_", "[A-Za-z0-9]", 36),
     Rule("slack", "xox[abeoprs]-", "[A-Za-z0-9-]", 10),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY", "-", 5),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY", "-", 5, _KEY_REST),
 )
 #: Kinds that the digests of a scan cover, in their order.
 BASE_KINDS = ("assign", "access", "hex")
@@ -71,6 +81,8 @@ def find(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tuple[str, i
         while at < size:
             if data[at] in firsts and (end := whole.longest(data, at)) > 0:
                 if end - head.longest(data, at) >= rule.least:
+                    if rule.rest:
+                        end = re.compile(rule.rest.encode()).match(data, end).end()
                     spans.append((at, order, end))
                 at = end
             else:
