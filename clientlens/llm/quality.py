@@ -8,8 +8,9 @@ it goes from every document but the first that has it, and a document left with
 few of its words is rejected. The first document keeps its lines, so text that is
 copied often survives once.
 
-The share, not a count, sets the limit, so the rule behaves alike at every corpus
-size, and a host can have only so many frequent lines: lines per document / share.
+The share, not a count, sets the limit, so the rule behaves alike at every size of host,
+and a host can have only so many frequent lines: lines per document / share. Only lines
+in fewer than ``SHARED_DOCS`` documents never count as shared.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from clientlens.session import Scratch
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+SHARED_DOCS = 3
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -84,7 +86,7 @@ def _first_seen(values: np.ndarray) -> np.ndarray:
     return new
 
 
-def judge(docs: DataFrame, host: str = "source", max_line_share: float = 0.02, min_line_docs: int = 50, min_left: float = 0.3) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", max_line_share: float = 0.02, min_line_docs: int = SHARED_DOCS, min_left: float = 0.3) -> DataFrame:
     """One row per row of ``docs(doc_id, text, host)``: its counts, ``base_failed``,
     ``kept``, and ``drop_lines``, the places (from 0) of lines to remove.
 
@@ -112,7 +114,7 @@ def judge(docs: DataFrame, host: str = "source", max_line_share: float = 0.02, m
     sizes = texts.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
     frequent = (
         lines.where("new").groupBy("host", "line").agg(F.count(F.lit(1)).alias("line_docs"), F.min("row").alias("first_row"))
-        .where(F.col("line_docs") > min_line_docs)
+        .where(F.col("line_docs") >= min_line_docs)
         .join(sizes, "host")
         .where(F.col("line_docs") > max_line_share * F.col("host_docs"))
         .select("host", "line", "first_row")

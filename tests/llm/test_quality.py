@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from clientlens.llm import quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,5 +44,16 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     assert len({*kept} & {8, 9, 10, 11}) <= 1
 
 
+def test_one_share_decides_on_hosts_of_every_size(spark):
+    sizes = {"small": 20, "middle": 500, "large": 50_000}
+    docs = spark.createDataFrame(list(sizes.items()), "source string, n int").selectExpr("source", "explode(sequence(0, n - 1)) i").selectExpr(
+        "concat(source, i) doc_id", "source",
+        "concat(array_join(transform(sequence(1, 12), k -> concat(source, i, 'x', k)), ' '), if(i % 5 = 0, '\nall rights reserved', '')) text",
+    )
+    for share, lost in ((0.1, {s: n // 5 - 1 for s, n in sizes.items()}), (0.3, {})):
+        rows = quality.judge(docs, max_line_share=share).where("size(drop_lines) > 0").groupBy(F.regexp_extract("doc_id", "[a-z]+", 0)).count()
+        assert dict(map(tuple, rows.collect())) == lost
+
+
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
