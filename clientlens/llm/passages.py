@@ -3,13 +3,18 @@
 Texts are cut into units: sentences, ended by ``.``, ``!`` or ``?`` before white space, or
 by a line break. Units are normalised (A-Z lower-cased, white space collapsed) and hashed.
 Of equal units in the whole corpus the earliest, by doc_id and place, stays. A run of
-repeated units in a text is a repeated passage if it has at least ``MIN_WORDS`` words; a
-shorter one, such as a common short sentence, is left alone.
+repeated units in a text is extended word by word into the unit before and the unit after
+it, as far as they agree with those around the earliest copy, since a passage may begin or
+end inside a sentence. It is a repeated passage if it then has at least ``MIN_WORDS``
+words; a shorter one, such as a common short sentence, is left alone.
 """
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterator
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -24,6 +29,8 @@ from clientlens.session import Scratch
 MIN_WORDS = 25
 
 _UNIT = ("text", "place", "digest", "words", "start", "end")
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _STOP = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -50,6 +57,15 @@ def units(texts: pd.Series) -> pd.DataFrame:
     return pd.concat(parts) if parts else pd.DataFrame({c: np.zeros(0, np.int64) for c in _UNIT})
 
 
+def agreement(unit: str, other: str, side: int) -> tuple[int, int]:
+    """How many words two units share at their ends (side -1) or beginnings (side 1), and
+    where in ``unit`` these words begin or end."""
+    found = list(_WORD.finditer(unit.translate(_LOWER)))[::side]
+    pairs = zip(found, _WORD.findall(other.translate(_LOWER))[::side])
+    same = [m for m, _ in takewhile(lambda pair: pair[0][0] == pair[1], pairs)]
+    return len(same), (same[-1].start() if side < 0 else same[-1].end()) if same else 0
+
+
 def find(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, start, end, n_words, first_doc_id``: one row per repeated passage to remove
     from a row of ``docs(doc_id, text)``.
@@ -63,32 +79,72 @@ def find(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = units(batch["text"])
-            row = found.pop("text").to_numpy()
-            yield found.assign(doc_id=batch["doc_id"].to_numpy()[row], row=batch["row"].to_numpy()[row])
+            row, texts = found.pop("text").to_numpy(), batch["text"].tolist()
+            unit = [texts[r][a:b] for r, a, b in zip(row.tolist(), found["start"].tolist(), found["end"].tolist())]
+            yield found.assign(doc_id=batch["doc_id"].to_numpy()[row], row=batch["row"].to_numpy()[row], unit=np.array(unit, object))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    cuts = scratch.write(keyed.mapInPandas(cut, f"doc_id {id_type}, row long, place int, digest long, words int, start int, end int"), "units")
+    cuts = scratch.write(keyed.mapInPandas(cut, f"doc_id {id_type}, row long, place int, digest long, words int, start int, end int, unit string"), "units")
+    total = cuts.count()
     at = F.struct("doc_id", "row", "place")
     first = scratch.write(
         cuts.groupBy("digest").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"), "repeated"
     )
-    repeated = join_results(cuts, first, "digest", hot_results(first, "copies", cuts.count())).where(
+    repeated = join_results(cuts.drop("unit"), first, "digest", hot_results(first, "copies", total)).where(
         (F.col("row") != F.col("first.row")) | (F.col("place") != F.col("first.place"))
     )
     run = F.col("place") - F.row_number().over(Window.partitionBy("row").orderBy("place"))
-    return (
+    here = F.when(F.col("first.row") == F.col("row"), F.col("first.place"))
+    runs = scratch.write(
         repeated.withColumn("run", run)
         .groupBy("row", "run")
         .agg(
             F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"),
             F.sum("words").alias("n_words"), F.min_by("first.doc_id", "place").alias("first_doc_id"),
+            F.min(F.struct("place", "digest")).alias("low"), F.max(F.struct("place", "digest")).alias("high"),
+            F.coalesce(F.max(here), F.lit(-1)).alias("kept_place"),
+        ),
+        "runs",
+    )
+    columns = ["row", "run", "doc_id", "start", "end", "n_words", "first_doc_id"]
+    parts = runs.select(*columns)
+    # A run never grows back into the copy in its own text that stays.
+    for side, edges in ((-1, runs.where("kept_place < low.place - 1").withColumn("edge", F.col("low"))), (1, runs.withColumn("edge", F.col("high")))):
+        parts = parts.unionByName(_grown(edges, first, cuts, side, total, scratch), allowMissingColumns=True)
+    return (
+        parts.groupBy("row", "run")
+        .agg(
+            F.first("doc_id", ignorenulls=True).alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"),
+            F.sum("n_words").alias("n_words"), F.first("first_doc_id", ignorenulls=True).alias("first_doc_id"),
         )
         .where(F.col("n_words") >= min_words)
         .select("doc_id", "start", "end", "n_words", "first_doc_id")
     )
 
 
+def _grown(edges: DataFrame, first: DataFrame, cuts: DataFrame, side: int, total: int, scratch: Scratch) -> DataFrame:
+    """``row, run, n_words`` and the new ``start`` (side -1) or ``end`` (side 1) of runs whose
+    next unit on that side agrees in some words with the one beside the earliest copy."""
+    next_units = cuts.select("row", "place", "unit", F.col("start").alias("base"))
+    own = edges.select("row", "run", (F.col("edge.place") + side).alias("place"), F.col("edge.digest").alias("digest")).join(next_units, ["row", "place"])
+    theirs = scratch.write(
+        first.select("digest", "copies", F.col("first.row").alias("row"), (F.col("first.place") + side).alias("place"))
+        .join(next_units, ["row", "place"]).select("digest", "copies", F.col("unit").alias("other")),
+        "before" if side < 0 else "after",
+    )
+    bound = "start" if side < 0 else "end"
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = np.array([agreement(u, o, side) for u, o in zip(batch["unit"], batch["other"])], np.int64).reshape(-1, 2)
+            grown = batch[["row", "run"]].assign(n_words=found[:, 0], **{bound: batch["base"] + found[:, 1]})
+            yield grown[found[:, 0] > 0]
+
+    pairs = join_results(own.select("row", "run", "digest", "unit", "base"), theirs, "digest", hot_results(theirs, "copies", total))
+    return pairs.select("row", "run", "unit", "base", "other").mapInPandas(compared, f"row long, run int, n_words long, {bound} int")
+
+
 def remove(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without its repeated passages, in the same rows and columns. Rows that share
     a doc_id lose the passages found in any of them."""

@@ -8,22 +8,41 @@ from clientlens.llm import passages
 UNIT = re.compile(r"[^\x20\x09-\x0D](?:[^\n]*?[.!?](?=[\x20\x09-\x0D]|$)|[^\n]*[^\x20\x09-\x0D])", re.S)
 
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
+
+def shared(ours, theirs):
+    n = 0
+    while n < min(len(ours), len(theirs)) and ours[n] == theirs[n]:
+        n += 1
+    return n
+
+
 def plain(docs, least):
-    seen, spans = {}, []
+    seen, spans, split = {}, [], {}
     for doc_id, text in sorted(docs):
+        places = [[(w.start() + m.start(), w.end() + m.start()) for w in WORD.finditer(m[0])] for m in UNIT.finditer(text or "")]
+        own = split[doc_id] = [[text[a:b].lower() for a, b in unit] for unit in places]
         runs, run = [], []
-        for m in UNIT.finditer(text or ""):
-            key = " ".join(re.findall(r"[^\x20\x09-\x0D]+", m[0])).lower()
-            if key in seen:
-                run.append((m, key))
+        for i, unit in enumerate(own):
+            if tuple(unit) in seen:
+                run.append(i)
             else:
-                seen[key] = doc_id
+                seen[tuple(unit)] = (doc_id, i)
                 runs.append(run)
                 run = []
-        for run in [*runs, run]:
-            size = sum(len(key.split(" ")) for _, key in run)
+        for run in filter(None, [*runs, run]):
+            low, high = run[0], run[-1]
+            size, start, end = sum(len(own[i]) for i in run), places[low][0][0], places[high][-1][1]
+            (first, at), (last, to) = seen[tuple(own[low])], seen[tuple(own[high])]
+            if low and at and (doc_id, low - 1) not in [seen[tuple(own[i])] for i in run]:
+                if n := shared(own[low - 1][::-1], split[first][at - 1][::-1]):
+                    size, start = size + n, places[low - 1][-n][0]
+            if high + 1 < len(own) and to + 1 < len(split[last]):
+                if n := shared(own[high + 1], split[last][to + 1]):
+                    size, end = size + n, places[high + 1][n - 1][1]
             if size >= least:
-                spans.append((doc_id, run[0][0].start(), run[-1][0].end(), size, seen[run[0][1]]))
+                spans.append((doc_id, start, end, size, first))
     return sorted(spans)
 
 
@@ -40,6 +59,13 @@ def test_passages_match_plain_python(spark):
     assert sorted(map(tuple, passages.find(frame, 12).collect())) == plain(docs, 12)
 
 
+def test_passages_may_begin_and_end_inside_sentences(spark):
+    passage = " ".join(f"a{i}" for i in range(9)) + ". " + " ".join(f"b{i}" for i in range(9)) + ". " + " ".join(f"c{i}" for i in range(9))
+    docs = spark.createDataFrame([(1, f"Here {passage} ends."), (2, f"Élan: {passage.upper()} goes on. More.")], "doc_id long, text string")
+    assert [tuple(r) for r in passages.find(docs).collect()] == [(2, 6, 6 + len(passage), 27, 1)]
+    assert {r.doc_id: r.text for r in passages.remove(docs).collect()}[2] == "Élan:  goes on. More."
+
+
 def test_removal_keeps_the_first_copy(spark):
     passage = "Élan vital is here. " + " ".join(f"w{i}" for i in range(30)) + "."
     docs = spark.createDataFrame([(2, f"Second. {passage} After it.", "b"), (1, f"First one! {passage}", "a"), (3, None, None), (4, "", "c")], "doc_id long, text string, cuts string")
