@@ -42,6 +42,11 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base of all hashes here, and of its inverse."""
+    return _Powers.upto(n)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that their order looks random."""
     x = values.astype(np.uint64)
