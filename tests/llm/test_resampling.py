@@ -54,10 +54,10 @@ def test_scores_and_ranks_match_plain_python(spark, tmp_path, monkeypatch):
 def test_parts_of_long_texts_add_up(monkeypatch):
     text = " ".join(f"w{i % 97} É{i % 13}," for i in range(500))
     whole = buckets(text)
-    monkeypatch.setattr(resampling, "PART_CHARS", 10)
-    parts = list(resampling.feature_buckets(text))
-    assert len(parts) > 100 and sum(n for n, _ in parts) == whole[0]
-    assert Counter(b for _, f in parts for b in f.tolist()) == Counter(whole[1])
+    monkeypatch.setattr(resampling, "PART_BYTES", 10)
+    parts = [p for p in resampling.feature_buckets(["a", text, None]) if p[0] == 1]
+    assert len(parts) > 100 and sum(n for _, n, _ in parts) == whole[0]
+    assert Counter(b for _, _, f in parts for b in f.tolist()) == Counter(whole[1])
 
 
 def test_drawn_rows_keep_their_columns(spark):
