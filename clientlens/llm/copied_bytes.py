@@ -5,12 +5,12 @@ smaller doc_id. All such strings count, at any offset, judged on the texts as gi
 
 Each string of that width has an anchor, the smallest hash of the 16-byte grams in it, so
 equal strings have equal anchors. Neighbouring strings mostly share theirs and travel as one
-piece. Anchors are compared first, without texts; only pieces whose anchor occurs in several
-documents are looked at again. They meet by anchor, where a run-length index of the
-Burrows-Wheeler transform of the different pieces tells, by matching statistics, which
-strings are equal. The earliest document with each string keeps it.
+piece. Hashes of anchors and pieces are compared first, without texts. Equal pieces count
+once: the earliest document's stands for all. Where different pieces share an anchor, they
+meet with their bytes, and a run-length index of their Burrows-Wheeler transform tells, by
+matching statistics, which of their strings are equal.
 
-A piece that one task meets in many documents is settled there and leaves it once or twice,
+Pieces that a task meets in several documents leave it with the earliest one's anchor alone,
 so common passages don't gather in one task.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import Window
 
 from clientlens.llm.run_index import RunIndex
 from clientlens.llm.tables import read
-from clientlens.llm.words import mix
+from clientlens.llm.words import hashed, mix
 
 WIDTH = 50
 GRAM = 16
@@ -37,8 +37,9 @@ GROUP_BYTES = 8 << 20
 INDEX_BYTES = 1 << 20
 
 _BLOCK = 1 << 20
-_MOST = 64  # strings in a piece; their number less one takes the last 6 bits of its place
-_KNOWN = 100_000
+_MOST = 64  # strings in a piece
+#: Keys of pieces are numbers below 0; their last bit says that an earlier document has the piece.
+_SIGN = np.iinfo(np.int64).min
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -47,12 +48,13 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
 
 
-def pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, start in ``data``, number of strings and anchor of each piece of the texts that lie
-    between ``bounds``: the longest runs of strings with one anchor, cut at ``_MOST``."""
+def pieces(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
+    """``text, start, strings, anchor, piece`` of the pieces of texts that lie in ``data`` between
+    ``bounds``: the longest runs of strings with one anchor, cut at ``_MOST``. ``strings`` is
+    their number and ``piece`` a 48-bit hash of their bytes."""
     sizes, grams = np.diff(bounds), WIDTH - GRAM + 1
     if len(data) < WIDTH:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return {c: np.zeros(0, np.int64) for c in ("text", "start", "strings", "anchor", "piece")}
     low, size = _gram_hashes(data), 1
     while 2 * size <= grams:
         low, size = np.minimum(low[:-size], low[size:]), 2 * size
@@ -64,7 +66,9 @@ def pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     parts = -(-(end - first) // _MOST)
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     start = np.repeat(first, parts) + part * _MOST
-    return text[start], start, np.minimum(_MOST, np.repeat(end, parts) - start), low[start]
+    strings = np.minimum(_MOST, np.repeat(end, parts) - start)
+    piece = (hashed(data, bounds).spans(start, start + strings + WIDTH - 1) >> np.uint64(16)).view(np.int64)
+    return {"text": text[start], "start": start, "strings": strings, "anchor": low[start].view(np.int64), "piece": piece}
 
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,28 +92,34 @@ def _blocks(bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         at = last
 
 
+def _pieces_of(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
+    """Pieces of all texts, ``start`` counted in each text, with a ``key`` of anchor and piece."""
+    parts = [{c: np.zeros(0, np.int64) for c in ("text", "start", "strings", "anchor", "piece")}]
+    for first, block in _blocks(bounds):
+        found = pieces(data[block[0] : block[-1]], block - block[0])
+        found["text"] = found["text"] + first
+        found["start"] = found["start"] + block[0] - bounds[found["text"]]
+        parts.append(found)
+    found = {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
+    return found | {"key": (found["anchor"] ^ found["piece"] << 16 | _SIGN) & ~1}
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, mark, place, anchor, shared`` of all pieces; shared ones are known to occur in
-    several documents. Of those only the earliest document's keep their anchor here."""
+    """``doc_id, anchor, piece`` of the different pieces of each document. If an earlier document of
+    the batch has a piece, its key takes the place of ``piece``, as a number below 0, and
+    ``anchor`` is one of its own."""
     for batch in batches:
-        data, bounds = _bytes_of(batch["data"])
-        found = []
-        for first, block in _blocks(bounds):
-            text, start, strings, anchor = pieces(data[block[0] : block[-1]], block - block[0])
-            text += first
-            found.append((text, (start + block[0] - bounds[text]) << 6 | (strings - 1), anchor))
-        if not found:
-            continue
-        text, place, anchor = map(np.concatenate, zip(*found))
-        doc_id = batch["doc_id"].to_numpy()[text]
-        _, same = np.unique(anchor, return_inverse=True)
-        low, high = _extremes(same, doc_id)
-        shared = (low != high)[same]
-        later = shared & (doc_id != low[same])
-        anchor[later] = mix(doc_id[later].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + place[later].astype(np.uint64))
-        yield pa.RecordBatch.from_pydict(
-            {"doc_id": doc_id, "mark": batch["mark"].to_numpy()[text], "place": place, "anchor": anchor.view(np.int64), "shared": shared}
-        )
+        found = _pieces_of(*_bytes_of(batch["data"]))
+        doc_id = batch["doc_id"].to_numpy()[found["text"]]
+        key, anchor, piece = found["key"], found["anchor"], found["piece"]
+        order = np.lexsort((doc_id, key))
+        first = np.append(True, np.diff(key[order]) != 0)[: len(key)]
+        new = first | np.append(True, np.diff(doc_id[order]) != 0)[: len(key)]
+        later = order[new & ~first]
+        anchor[later], piece[later] = mix(key[later].astype(np.uint64) + doc_id[later].astype(np.uint64)).view(np.int64), key[later]
+        # In the order of the documents, rows of one lie together and compress well.
+        rows = np.sort(order[new])
+        yield pa.RecordBatch.from_pydict({"doc_id": doc_id[rows], "anchor": anchor[rows], "piece": piece[rows]})
 
 
 def _extremes(group: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,43 +132,39 @@ def _extremes(group: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, mark, start, size, anchor, piece`` for the listed places of each text. A piece that
-    an earlier document has in the same task is settled: it comes without its bytes."""
-    earlier: dict[bytes, int] = {}
+    """``doc_id, mark, start, size, anchor, piece``: the pieces of each text that ``keys`` names, with
+    their bytes. Those that an earlier document has come as joined ranges, without bytes."""
     for batch in batches:
+        batch = batch.filter(pc.is_valid(batch["keys"]))
         data, bounds = _bytes_of(batch["data"])
-        lists = batch["places"]
-        listed = lists.flatten().to_numpy()
-        ids, marks = (pc.fill_null(batch[c], 0).to_numpy() for c in ("doc_id", "mark"))
-        text = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-        for at in range(0, len(listed), _BLOCK // WIDTH):
-            places, owner = listed[at : at + _BLOCK // WIDTH], text[at : at + _BLOCK // WIDTH]
-            start, size = places >> 6, (places & 63) + WIDTH
+        found = _pieces_of(data, bounds)
+        ids, marks, text, lists = batch["doc_id"].to_numpy(), batch["mark"].to_numpy(), found["text"], batch["keys"]
+        keys, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+        # Each text has its own keys, so they are told apart by text.
+        own = lambda key, of: key.astype(np.uint64) ^ mix(of.astype(np.uint64) + np.uint64(1)) & ~np.uint64(1)
+        named, keys = own(found["key"], text), own(keys, owner)
+        copied, varied = np.flatnonzero(np.isin(named | np.uint64(1), keys)), np.flatnonzero(np.isin(named, keys))
+        start, end, owner = found["start"][copied], found["start"][copied] + found["strings"][copied] + WIDTH - 1, text[copied]
+        first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (start[1:] > end[:-1]))[: len(copied)])
+        last = np.append(first[1:], len(copied))[: len(first)] - 1
+        yield _rows(ids, marks, owner[first], start[first], end[last] - start[first], mix(ids[owner[first]].astype(np.uint64) + start[first].astype(np.uint64)), None)
+        for at in range(0, len(varied), _BLOCK // WIDTH):
+            here = varied[at : at + _BLOCK // WIDTH]
+            start, size = found["start"][here], found["strings"][here] + WIDTH - 1
             ends = np.cumsum(size)
-            begins = ends - size
-            taken = data[np.repeat(bounds[owner] + start - begins, size) + np.arange(ends[-1])]
-            hashes = np.append(_gram_hashes(taken), np.zeros(GRAM - 1, np.uint64))
-            hashes[(ends[:, None] - np.arange(1, GRAM)).ravel()] = np.iinfo(np.uint64).max
-            anchor = np.minimum.reduceat(hashes, begins)
+            taken = data[np.repeat(bounds[text[here]] + start - (ends - size), size) + np.arange(ends[-1])]
             offsets = pa.py_buffer(np.append(0, ends).astype(np.int32).tobytes())
             piece = pa.Array.from_buffers(pa.binary(), len(size), [None, offsets, pa.py_buffer(taken.tobytes())])
-            doc_id = ids[owner]
-            coded = piece.dictionary_encode()
-            same = coded.indices.to_numpy()
-            low, high = _extremes(same, doc_id)
-            for i, value in enumerate(coded.dictionary.to_pylist()):
-                if value in earlier or low[i] != high[i]:
-                    low[i] = earlier[value] = min(low[i], earlier.get(value, low[i]))
-            if len(earlier) > _KNOWN:
-                earlier = {}
-            settled = doc_id > low[same]
-            anchor[settled] = mix(doc_id[settled].astype(np.uint64) + start[settled].astype(np.uint64))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": doc_id, "mark": marks[owner], "start": start.astype(np.int32), "size": size.astype(np.int32),
-                    "anchor": anchor.view(np.int64), "piece": pc.if_else(pa.array(settled), pa.scalar(None, pa.binary()), piece),
-                }
-            )
+            yield _rows(ids, marks, text[here], start, size, found["anchor"][here], piece)
+
+
+def _rows(ids, marks, text, start, size, anchor, piece) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(
+        {
+            "doc_id": ids[text], "mark": marks[text], "start": start.astype(np.int32), "size": size.astype(np.int32),
+            "anchor": anchor.view(np.int64), "piece": pa.nulls(len(text), pa.binary()) if piece is None else piece,
+        }
+    )
 
 
 def _compare(group: pa.Table) -> pa.Table:
@@ -235,20 +241,24 @@ def find(docs: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
     keyed = docs.select(F.struct(*others).alias("item"), F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("mark"), F.col("text").cast("binary").alias("data"))
     groups = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
-    anchors = keyed.where("doc_id is not null").select("doc_id", "mark", "data").mapInArrow(
-        _anchors, "doc_id long, mark int, place long, anchor long, shared boolean"
-    )
-    alike = Window.partitionBy("anchor")
-    repeated = anchors.select("*", (F.min("doc_id").over(alike) != F.max("doc_id").over(alike)).alias("found")).where("shared or found")
-    places = repeated.groupBy("doc_id", "mark").agg(F.collect_list("place").alias("places"))
-    cut = keyed.join(places, ["doc_id", "mark"], "left").mapInArrow(_cut, "doc_id long, mark int, start int, size int, anchor long, piece binary")
+    anchors = keyed.where("doc_id is not null").select("doc_id", "data").mapInArrow(_anchors, "doc_id long, anchor long, piece long")
+    # Frames of one window: all pieces with the anchor, and those of them that are equal.
+    alike = Window.partitionBy("anchor").orderBy("piece")
+    whole, equal = alike.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing), alike.rangeBetween(Window.currentRow, Window.currentRow)
+    key = F.when(F.col("piece") < 0, F.col("piece")).otherwise(F.col("anchor").bitwiseXOR(F.shiftleft("piece", 16)).bitwiseOR(F.lit(int(_SIGN))).bitwiseAND(F.lit(~1)))
+    is_copy = (F.col("piece") < 0) | (F.min("doc_id").over(equal) < F.col("doc_id"))
+    is_varied = (F.first("piece").over(whole) != F.last("piece").over(whole)) & (F.min("doc_id").over(whole) != F.max("doc_id").over(whole))
+    states = anchors.select("doc_id", key.alias("key"), is_copy.alias("is_copy"), is_varied.alias("is_varied")).where("is_copy or is_varied")
+    keys = states.groupBy("doc_id").agg(F.collect_list(F.col("key").bitwiseOR(F.col("is_copy").cast("long"))).alias("keys"))
+    cut = keyed.join(keys, "doc_id", "left").mapInArrow(_cut, "doc_id long, mark int, start int, size int, anchor long, piece binary")
     ranges = (
         cut.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(_compare, "doc_id long, mark int, start int, end int")
-        .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "end")).alias("ranges"))
     )
+    joined = keyed.join(ranges, "doc_id", "left").withColumn("ranges", F.filter("ranges", lambda r: r["mark"] == F.col("mark")))
     without = F.pandas_udf(_without, "spans array<struct<start:int,end:int>>, kept binary")
-    joined = keyed.join(ranges, ["doc_id", "mark"], "left").withColumn(
-        "cut", without(F.when(F.col("ranges").isNotNull(), F.col("data")), F.col("ranges.start"), F.col("ranges.end"))
+    joined = joined.withColumn(
+        "cut", without(F.when(F.size("ranges") > 0, F.col("data")), F.col("ranges.start"), F.col("ranges.end"))
     )
     text = F.col("data").cast("string")
     return joined.select(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -33,7 +33,7 @@ class _Powers:
     @classmethod
     def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, CHUNK_BYTES * 2)
+            size = max(n, CHUNK_BYTES * 9 // 8)
             steps = np.full(size, _BASE, np.uint64)
             steps[0] = 1
             cls.up = np.cumprod(steps)
@@ -75,7 +75,7 @@ class Chunk:
 
     def lowered(self) -> Chunk:
         """The same texts with A-Z in lower case."""
-        return _hashed(self.first, _LOWER[self.data], self.bounds)
+        return hashed(_LOWER[self.data], self.bounds, self.first)
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text (as index into ``bounds``) of every word."""
@@ -108,10 +108,11 @@ def chunks(texts: Sequence[str | None], lower: bool = False) -> Iterator[Chunk]:
 def _chunk(first: int, part: list[bytes], lower: bool) -> Chunk:
     data = np.frombuffer(b"\n".join(part) + b"\n", np.uint8)
     bounds = np.concatenate([[0], np.cumsum([len(x) + 1 for x in part])])
-    return _hashed(first, _LOWER[data] if lower else data, bounds)
+    return hashed(_LOWER[data] if lower else data, bounds, first)
 
 
-def _hashed(first: int, data: np.ndarray, bounds: np.ndarray) -> Chunk:
+def hashed(data: np.ndarray, bounds: np.ndarray, first: int = 0) -> Chunk:
+    """Texts that lie in ``data`` between ``bounds``, ready to give hashes of spans."""
     up, down = _Powers.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[:-1], out=sums[1:])

@@ -62,8 +62,8 @@ def test_pieces_cover_each_string_once(monkeypatch, size):
     data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
     found, anchors = [], {}
     for first, block in copied_bytes._blocks(bounds):
-        text, start, strings, anchor = copied_bytes.pieces(data[block[0] : block[-1]], block - block[0])
-        for i, at, n, a in zip(text.tolist(), start.tolist(), strings.tolist(), anchor.tolist()):
+        cut = copied_bytes.pieces(data[block[0] : block[-1]], block - block[0])
+        for i, at, n, a in zip(*(cut[c].tolist() for c in ("text", "start", "strings", "anchor"))):
             for place in range(at, at + n):
                 place += int(block[0])
                 found.append((first + i, place - int(bounds[first + i])))
@@ -72,21 +72,21 @@ def test_pieces_cover_each_string_once(monkeypatch, size):
 
 
 def test_small_indexes_find_the_same(monkeypatch):
+    docs = {d: t.encode() for d, t in corpus(3) if t and d}
+    data, bounds = np.frombuffer(b"".join(docs.values()), np.uint8), np.cumsum([0, *map(len, docs.values())])
+    cut = copied_bytes.pieces(data, bounds)
+    ids = np.array(list(docs))[cut["text"]]
+    pieces = [data[a : a + n + 49].tobytes() for a, n in zip(cut["start"].tolist(), cut["strings"].tolist())]
+    start = (cut["start"] - bounds[cut["text"]]).astype(np.int32)
+    size = (cut["strings"] + 49).astype(np.int32)
+    group = pa.table({"doc_id": ids, "mark": np.zeros(len(ids), np.int32), "start": start, "size": size, "anchor": cut["anchor"], "piece": pieces})
+
     def found():
-        batch = pa.RecordBatch.from_pydict({"doc_id": ids, "mark": pa.array([0] * len(ids), pa.int32()), "data": texts})
-        anchors = pa.Table.from_batches(copied_bytes._anchors([batch])).to_pandas()
-        places = anchors.groupby("doc_id")["place"].agg(list).reindex(ids)
-        listed = pa.array([p if isinstance(p, list) else [] for p in places], pa.list_(pa.int64()))
-        cut = pa.Table.from_batches(copied_bytes._cut([batch.append_column("places", listed)]))
-        ranges = copied_bytes._compare(cut).to_pandas()
+        ranges = copied_bytes._compare(group).to_pandas()
         return {(d, p) for d, a, b in zip(ranges["doc_id"], ranges["start"], ranges["end"]) for p in range(a, b)}
 
-    docs = {d: t for d, t in corpus(3) if t and d}
-    ids, texts = list(docs), pa.array([t.encode() for t in docs.values()])
     whole = found()
     monkeypatch.setattr(copied_bytes, "INDEX_BYTES", 3000)
-    monkeypatch.setattr(copied_bytes, "_BLOCK", 2000)
-    monkeypatch.setattr(copied_bytes, "_KNOWN", 3)
     assert whole and found() == whole
 
 
