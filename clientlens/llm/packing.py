@@ -30,7 +30,8 @@ LEAF_PIECES = 50_000
 FAN_IN = 16
 PASSED_ON = 1000
 NEARLY_FULL = 0.995
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
+TEXTS_AT_ONCE = 200
 
 _PIECES = "doc_id {}, piece int, start long, length long, ids binary"
 
@@ -49,9 +50,9 @@ class Words:
 
     def ids(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Ids of each text; a null one has none."""
-        for at in range(0, len(texts), 200):
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
             # The tokenizer lower-cases sign by sign, which differs only for a last sigma.
-            group = [t or "" for t in texts[at : at + 200]]
+            group = [t or "" for t in texts[at : at + TEXTS_AT_ONCE]]
             found = [(t if "Σ" in t else t.lower()).replace("\n", " ").split(" ") for t in group]
             used = set(chain.from_iterable(found))
             if len(self.known) > KNOWN_WORDS:
@@ -97,14 +98,18 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, end = words_of(tokenizer), np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for place, ids in enumerate(words.ids(batch["text"].tolist())):
-                ids += end
-                for i, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((place, i, at // 4, len(part) // 4, part))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-            yield out.assign(doc_id=batch["doc_id"].to_numpy()[out["doc_id"]])
+            doc_ids, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                rows = []
+                for place, ids in enumerate(words.ids(texts[first : first + TEXTS_AT_ONCE]), first):
+                    ids += end
+                    for i, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at : at + 4 * capacity]
+                        rows.append((place, i, at // 4, len(part) // 4, part))
+                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                yield out.assign(doc_id=doc_ids[out["doc_id"]])
+        # The process may go on to other work, which needs the memory.
+        words.known = {}
 
     return docs.select("doc_id", "text").mapInPandas(cut, _PIECES.format(docs.schema["doc_id"].dataType.simpleString()))
 

@@ -34,6 +34,8 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 _SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
+#: First bytes of the characters that words are made of.
+_IN_WORD = ~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E), *range(0x80, 0xC0)])
 _LINES = "line_hashes array<bigint>, line_words array<int>, line_new array<boolean>"
 
 
@@ -46,24 +48,19 @@ def measure(texts: pd.Series) -> pd.DataFrame:
         hashes, lowered = chunk.spans(starts, ends), chunk.lowered().spans(starts, ends)
         line_start, line_end, line_owner = chunk.lines()
         exact = chunk.spans(line_start, line_end)
-        first_word = np.searchsorted(starts, line_start)
-        after_word = np.searchsorted(starts, line_end)
+        first_word, after_word = np.searchsorted(starts, line_start), np.searchsorted(starts, line_end)
         normal = words.runs(lowered, first_word, after_word).view(np.int64)
         n_words = (after_word - first_word).astype(np.int32)
-        in_word = np.zeros(len(chunk.data) + 1, np.int64)
-        np.add.at(in_word, starts, 1)
-        np.add.at(in_word, ends, -1)
-        chars = np.concatenate([[0], np.cumsum((np.cumsum(in_word[:-1]) > 0) & ((chunk.data & 0xC0) != 0x80))])
-        symbols = np.concatenate([[0], np.cumsum(_SYMBOL[chunk.data])])
+        chars = np.add.reduceat(_IN_WORD[chunk.data], chunk.bounds[:-1], dtype=np.int64)
+        symbols = np.add.reduceat(_SYMBOL[chunk.data], chunk.bounds[:-1], dtype=np.int64)
         texts_here = np.arange(len(chunk.bounds))
         word_cuts, line_cuts = np.searchsorted(owner, texts_here), np.searchsorted(line_owner, texts_here)
         for i in range(len(texts_here) - 1):
             a, b = word_cuts[i : i + 2]
             lines = slice(*line_cuts[i : i + 2])
-            low, high = chunk.bounds[i : i + 2]
             filled = exact[lines][n_words[lines] > 0]
             parts.append(
-                (b - a, chars[high] - chars[low], symbols[high] - symbols[low], len(filled) - len(np.unique(filled)),
+                (b - a, chars[i], symbols[i], len(filled) - len(np.unique(filled)),
                  repeated_words(hashes[a:b]), normal[lines], n_words[lines], _first_seen(normal[lines]))
             )
     return pd.DataFrame(parts, columns=[*COUNTS, "line_hashes", "line_words", "line_new"])
