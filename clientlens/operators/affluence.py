@@ -36,7 +36,7 @@ def census_matches(customers: DataFrame, lookups: Lookups, list_id: int = rules.
 def match_census(keyed: DataFrame, lookups: Lookups) -> DataFrame:
     """Add ``income``, ``bias_score`` and ``_census_hit`` by ``abs_col``; null where the census lacks the key."""
     census = lookups.census.select(F.col("gap").alias("abs_col"), "income", F.lit(True).alias("_census_hit"))
-    return keyed.join(lookups.small(census), "abs_col", "left").withColumn("bias_score", income_score("income"))
+    return lookups.left_join(keyed, census, "abs_col", "census").withColumn("bias_score", income_score("income"))
 
 
 def customer_income_scores(customers: DataFrame, lookups: Lookups, list_id: int = rules.MAIN_LIST_ID, as_of=rules.AS_OF) -> DataFrame:

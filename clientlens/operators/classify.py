@@ -1,7 +1,8 @@
 """Email and phone classifiers: role addresses, testers, education, business type.
 
 Lookups are exact, case-sensitive equi-joins against de-duplicated lookup
-tables, so a join never multiplies rows. Substring rules run as an existence
+tables, so a join never multiplies rows. Those too large to broadcast are joined
+with common values, such as '', spread over tasks. Substring rules run as an existence
 join against the broadcast fragment list.
 """
 
@@ -14,19 +15,19 @@ from clientlens import rules
 from clientlens.sources.lookups import Lookups
 
 
-def _flag_join(df: DataFrame, lookups: Lookups, words: DataFrame, col: str, flag: str) -> DataFrame:
-    table = words.select(F.col("entry").alias(col), F.lit(True).alias(flag))
-    return df.join(lookups.small(table), col, "left")
+def _flag_join(df: DataFrame, lookups: Lookups, name: str, col: str, flag: str) -> DataFrame:
+    table = getattr(lookups, name).select(F.col("entry").alias(col), F.lit(True).alias(flag))
+    return lookups.left_join(df, table, col, name)
 
 
-def _value_join(df: DataFrame, lookups: Lookups, mapping: DataFrame, col: str, out: str) -> DataFrame:
-    table = mapping.select(F.col("key").alias(col), F.col("value").alias(out))
-    return df.join(lookups.small(table), col, "left")
+def _value_join(df: DataFrame, lookups: Lookups, name: str, col: str, out: str) -> DataFrame:
+    table = getattr(lookups, name).select(F.col("key").alias(col), F.col("value").alias(out))
+    return lookups.left_join(df, table, col, name)
 
 
 def role_email_type(df: DataFrame, lookups: Lookups, col: str = "EmailPrefix", out: str = "EmailType") -> DataFrame:
     """'role based' when the whole prefix is a listed role prefix, else null."""
-    df = _flag_join(df, lookups, lookups.role_prefixes, col, "_role")
+    df = _flag_join(df, lookups, "role_prefixes", col, "_role")
     return df.withColumn(out, F.when(F.col("_role"), F.lit(rules.ROLE_BASED))).drop("_role")
 
 
@@ -58,7 +59,7 @@ def tester_flag(
 
 def education_by_domain(df: DataFrame, lookups: Lookups, col: str = "EmailDomain", out: str = "Education") -> DataFrame:
     """The institution whose domain equals ``col`` exactly, else null."""
-    return _value_join(df, lookups, lookups.education, col, out)
+    return _value_join(df, lookups, "education", col, out)
 
 
 def university_by_email(
@@ -70,7 +71,7 @@ def university_by_email(
     table = universities if universities is not None else lookups.universities
     table = table.where(F.col("key") != "").select(F.col("key").alias("_uni_domain"), F.col("value").alias(out))
     df = df.withColumn("_uni_domain", email_domain(col))
-    df = df.join(lookups.small(table), "_uni_domain", "left").drop("_uni_domain")
+    df = lookups.left_join(df, table, "_uni_domain", "universities").drop("_uni_domain")
     return df.withColumn(out, F.coalesce(F.col(out), F.lit(rules.NO_UNIVERSITY)))
 
 
@@ -94,12 +95,12 @@ def student_or_staff_unanchored(col: str = "EmailAddress_"):
 
 def business_by_email(df: DataFrame, lookups: Lookups, col: str = "EmailAddress", out: str = "Business1") -> DataFrame:
     """Business type of the exact cleaned address, else null."""
-    return _value_join(df, lookups, lookups.business_emails, col, out)
+    return _value_join(df, lookups, "business_emails", col, out)
 
 
 def business_by_phone(df: DataFrame, lookups: Lookups, col: str = "MobilePhone", out: str = "Business2") -> DataFrame:
     """Business type of the exact nine-digit cleaned mobile, else null."""
-    return _value_join(df, lookups, lookups.business_phones, col, out)
+    return _value_join(df, lookups, "business_phones", col, out)
 
 
 def _listed(df, lookups, emails, domains, email_col, domain_col, out, label):
@@ -114,7 +115,7 @@ def travel_agent_flag(
 ) -> DataFrame:
     """'travel agents' when the address or its domain is listed, else null."""
     return _listed(
-        df, lookups, lookups.travel_agent_emails, lookups.travel_agent_domains, email, domain, out, rules.TRAVEL_AGENTS
+        df, lookups, "travel_agent_emails", "travel_agent_domains", email, domain, out, rules.TRAVEL_AGENTS
     )
 
 
@@ -122,7 +123,7 @@ def hotel_flag(
     df: DataFrame, lookups: Lookups, email: str = "EmailAddress", domain: str = "EmailDomain", out: str = "isHotel"
 ) -> DataFrame:
     """'hotels & accommodation' when the address or its domain is listed, else null."""
-    return _listed(df, lookups, lookups.hotel_emails, lookups.hotel_domains, email, domain, out, rules.HOTELS)
+    return _listed(df, lookups, "hotel_emails", "hotel_domains", email, domain, out, rules.HOTELS)
 
 
 def resolve_business(df: DataFrame, out: str = "Business", drop: bool = True) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clientlens.functions.text import strip_white_space
 from clientlens.functions.text import name_tokens as split_name
+from clientlens.operators.hot_keys import key_counts, left_join_spread
 from clientlens.sources.lookups import Lookups
 
 
@@ -55,20 +56,10 @@ def _longest(token_col: str = "token"):
     return F.struct(-F.length(token_col), F.col(token_col))
 
 
-def _join_back(df: DataFrame, result: DataFrame, col: str) -> DataFrame:
-    """Left-join per-value results back onto the rows of ``df`` by ``col``.
-
-    Null and '' values never get a result. Their rows join on a key made from
-    the whole row, which no value equals, so they spread over all tasks.
-    """
-    blank = F.col(col).isNull() | (F.col(col) == "")
-    spread = F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string"))
-    keyed = df.withColumn("_key", F.when(blank, spread).otherwise(F.col(col)))
-    return keyed.join(result, F.col("_key") == F.col("_value"), "left").drop("_key", "_value")
-
-
-def _values(rows: DataFrame, col: str) -> DataFrame:
-    return rows.select(F.col(col).alias("_value")).where(F.col("_value").isNotNull()).distinct()
+def _join_back(df: DataFrame, counts: DataFrame, result: DataFrame, col: str) -> DataFrame:
+    """Left-join per-value results back onto the rows of ``df`` by ``col``. A value in many
+    rows, such as a placeholder address, is spread over tasks."""
+    return left_join_spread(df, result.withColumnRenamed("_value", "_key"), col, counts)
 
 
 def gender_from_title(
@@ -76,7 +67,7 @@ def gender_from_title(
 ) -> DataFrame:
     """Gender of the title equal to ``col`` ('m' beats 'f'), else ``default``."""
     genders = title_genders(lookups.titles).select(F.col("title").alias(col), F.col("title_gender").alias(out))
-    joined = df.join(lookups.small(genders), col, "left")
+    joined = lookups.left_join(df, genders, col, "titles")
     if default is not None:
         joined = joined.withColumn(out, F.coalesce(F.col(out), F.lit(default)))
     return joined
@@ -90,7 +81,7 @@ def first_name_genders(values: DataFrame, lexicon: DataFrame, lookups: Lookups,
     that is a name, or null.
     """
     tokens = values.select("_value", F.explode(split_name("_value")).alias("token"))
-    hits = tokens.join(lookups.small(lexicon), "token")
+    hits = tokens.join(lookups.small(lexicon, "names", "nicknames"), "token")
     best = hits.groupBy("_value").agg(
         F.min_by(F.struct("is_name", "name_gender", "nick_gender"), _longest()).alias("w")
     )
@@ -104,8 +95,8 @@ def gender_from_first_name(
     """Add ``out``: gender from the longest known name or nickname in ``col``. The distinct
     values are read from ``rows`` if given: the same rows, before other joins."""
     lexicon = lexicon if lexicon is not None else name_lexicon(lookups.names, lookups.nicknames)
-    values = _values(df if rows is None else rows, col)
-    return _join_back(df, first_name_genders(values, lexicon, lookups, out), col)
+    counts = key_counts(df if rows is None else rows, col)
+    return _join_back(df, counts, first_name_genders(counts, lexicon, lookups, out), col)
 
 
 def email_tokens(c):
@@ -122,7 +113,7 @@ def email_genders(values: DataFrame, lexicon: DataFrame, lookups: Lookups, out:
     name with a gender other than 'u'. Nicknames are never expanded.
     """
     tokens = values.where(F.col("_value") != "").select("_value", F.explode(email_tokens(F.col("_value"))).alias("token"))
-    hits = tokens.join(lookups.small(lexicon), "token")
+    hits = tokens.join(lookups.small(lexicon, "names", "nicknames"), "token")
     best = hits.groupBy("_value").agg(
         F.max("is_name").alias("has_name"),
         F.min_by("name_gender", F.when(F.col("is_name"), _longest())).alias("name_pick"),
@@ -145,8 +136,8 @@ def gender_from_email(
     """Add ``out``: gender from name tokens of the whole address in ``col``; ``rows`` as in
     ``gender_from_first_name``."""
     lexicon = lexicon if lexicon is not None else name_lexicon(lookups.names, lookups.nicknames)
-    values = _values(df if rows is None else rows, col)
-    return _join_back(df, email_genders(values, lexicon, lookups, out), col)
+    counts = key_counts(df if rows is None else rows, col)
+    return _join_back(df, counts, email_genders(counts, lexicon, lookups, out), col)
 
 
 def resolve_gender(df: DataFrame, out: str = "Gender", drop: bool = True) -> DataFrame:

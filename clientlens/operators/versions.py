@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientlens import schemas
+from clientlens.operators.hot_keys import left_join_spread
 
 
 def version_key(columns=schemas.CUSTOMER_COLUMNS):
@@ -59,12 +60,13 @@ def with_version_in_force(sales: DataFrame, customers: DataFrame, details=("Cust
     That is the last version modified by then (an unknown date counts as always), or the
     first version for earlier sales; null when no customer matches. Each version becomes a
     span of time and the spans of one customer never overlap, so a sale meets one of them
-    at most. A buyer with very many sales is split by adaptive skew handling.
+    at most. The sales of a buyer with very many, such as a house account, are spread over
+    tasks, each with a copy of that buyer's versions.
     """
     versions = numbered_versions(customers)
     first = F.col("version") == 1
     spans = versions.select(
-        F.col("CustomerID").alias("_id"),
+        F.col("CustomerID").alias("_key"),
         "version",
         *details,
         F.when(~first, F.col("ModifiedDate")).alias("_from"),
@@ -72,12 +74,8 @@ def with_version_in_force(sales: DataFrame, customers: DataFrame, details=("Cust
         "is_current",
     ).where(F.col("is_current") | (F.col("_to").isNotNull() & (F.col("_from").isNull() | (F.col("_from") < F.col("_to")))))
     at = F.col("transaction_datetime")
-    met = (
-        (F.col("SalesCustomerID") == F.col("_id"))
-        & (F.col("_from").isNull() | (F.col("_from") <= at))
-        & (F.col("is_current") | (at < F.col("_to")))
-    )
-    return sales.join(spans, met, "left").select(*sales.columns, "version", *details)
+    met = (F.col("_from").isNull() | (F.col("_from") <= at)) & (F.col("is_current") | (at < F.col("_to")))
+    return left_join_spread(sales, spans, "SalesCustomerID", met=met).select(*sales.columns, "version", *details)
 
 
 def merge_versions(master: DataFrame, batch: DataFrame, columns=schemas.CUSTOMER_COLUMNS) -> DataFrame:

@@ -55,5 +55,5 @@ def unknown_first_names(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     tokens = inp.raw_customers.select(F.explode(F.array_distinct(name_tokens(clean_first_name("FirstName")))).alias("token"))
     lexicon = gender.name_lexicon(inp.lookups.names, inp.lookups.nicknames).select("token")
-    unknown = tokens.join(inp.lookups.small(lexicon), "token", "left_anti")
+    unknown = tokens.join(inp.lookups.small(lexicon, "names", "nicknames"), "token", "left_anti")
     return unknown.groupBy("token").agg(F.count(F.lit(1)).alias("rows"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clientlens import rules
 from clientlens.functions.text import strip_white_space
+from clientlens.operators.hot_keys import left_join_spread
 
 # Which lookup file feeds which table.
 DEFAULT_FILES = {
@@ -34,7 +35,7 @@ DEFAULT_FILES = {
     "census": "census_weekly_income.json",
 }
 
-# Lookups derived from at most this much file text are broadcast to the
+# A lookup parsed from at most this much file text is broadcast to the
 # executors; larger ones are joined with a shuffle.
 DEFAULT_BROADCAST_TEXT_BYTES = 64 * 1024 * 1024
 
@@ -103,11 +104,10 @@ def lookup_duplicate_keys(lookup_files: DataFrame) -> DataFrame:
 class Lookups:
     """All lookup tables of the jobs, parsed once from the lookup files table.
 
-    ``small(df)`` marks a lookup for broadcast. The mark is given only after
-    one check that the lookup files hold at most ``broadcast_text_bytes`` of
-    text: every table parsed from them is bounded by that text, so the bound
-    is proven. Beyond it the joins fall back to shuffles, sized by adaptive
-    query execution.
+    ``small`` marks a lookup for broadcast, and ``left_join`` joins one to rows. The
+    mark is given only if the files that it is parsed from hold at most
+    ``broadcast_text_bytes`` of text, which bounds the parsed table. Sizes are read
+    once. Larger lookups are joined with a shuffle that spreads common values.
     """
 
     def __init__(
@@ -127,12 +127,24 @@ class Lookups:
         return cls(read_lookup_files(spark, path), **kwargs)
 
     @cached_property
-    def broadcastable(self) -> bool:
-        total = self.lookup_files.agg(F.sum(F.length("body")).alias("n")).first()["n"]
-        return (total or 0) <= self.broadcast_text_bytes
-
-    def small(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.broadcastable else df
+    def file_bytes(self) -> dict[str, int]:
+        """Text length of each file that feeds a lookup."""
+        wanted = self.lookup_files.where(F.col("file_name").isin(*set(self.files.values())))
+        sizes = wanted.groupBy("file_name").agg(F.sum(F.octet_length("body")).alias("bytes"))
+        return {r["file_name"]: r["bytes"] or 0 for r in sizes.collect()}
+
+    def fits(self, *names: str) -> bool:
+        """Whether what is parsed from the files of these lookups may be broadcast."""
+        return sum(self.file_bytes.get(self.files[name], 0) for name in names) <= self.broadcast_text_bytes
+
+    def small(self, df: DataFrame, *names: str) -> DataFrame:
+        return F.broadcast(df) if self.fits(*names) else df
+
+    def left_join(self, df: DataFrame, table: DataFrame, col: str, *names: str) -> DataFrame:
+        """``df`` with the other columns of ``table``, one row per ``col``, parsed from the lookups ``names``."""
+        if self.fits(*names):
+            return df.join(F.broadcast(table), col, "left")
+        return left_join_spread(df, table.withColumnRenamed(col, "_key"), col)
 
     def _map(self, name: str) -> DataFrame:
         return parse_lookup_map(self.lookup_files, self.files[name])

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from clientlens import rules
+from clientlens.functions.scores import income_score
 from clientlens.plans import affluence, cleansing, spend
 from tests.helpers import assert_same_rows
 
@@ -132,3 +133,14 @@ def test_score_latest_affluence(spark, sf_dir, scored_duck):
     create_score_views(scored_duck, "latest_rows", "_latest")
     sql = "SELECT CustomerID, affl_score, income, bias_score, max_spend, purch_score FROM scored_latest"
     assert_same_rows(got, scored_duck.sql(sql).to_arrow_table().to_pandas())
+
+
+def test_income_scores_of_all_bands(spark):
+    scores = {
+        "$0": 0.0, "$1_149": 0.0, "$150_299": 0.0, "$300_399": 0.1, "$400_499": 0.16, "$500_649": 0.21, "$650_799": 0.27, "$800_999": 0.33,
+        "$1000_1249": 0.39, "$1250_1499": 0.44, "$1500_1749": 0.5, "$1750_1999": 0.67, "$2000_2999": 0.83, "$3000+": 1.0,
+        "not stated": None, "": None, None: None,
+    }
+    bands = spark.createDataFrame([(band,) for band in scores], "income string")
+    found = {r.income: r.score for r in bands.select("income", income_score("income").alias("score")).collect()}
+    assert {band: None if score is None else float(score) for band, score in found.items()} == scores

@@ -14,7 +14,11 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from clientlens.operators.classify import business_by_email, business_by_phone
 from clientlens.plans import classification, cleansing, lookups
+from clientlens.plans.cleansing import cleanse_contacts
+from clientlens.plans.inputs import Inputs
+from clientlens.sources.lookups import Lookups
 from tests.helpers import assert_same_rows
 
 
@@ -187,3 +191,19 @@ def test_student_or_staff_unanchored(spark, sf_dir, duck):
         for e in _export_emails(duck)
     ]
     assert_same_rows(got, pd.DataFrame(rows, columns=got.columns))
+
+
+def test_large_directories_give_the_same(spark, sf_dir):
+    """Directories over the broadcast limit join with a shuffle, each by its own size."""
+    inp = Inputs(spark, sf_dir)
+    rows = cleanse_contacts(inp.customers).select("CustomerID", "EmailAddress", "MobilePhone")
+    sizes = inp.lookups.file_bytes
+    limit = sizes["business_emails.json"] - 1
+    large = Lookups(inp.lookup_files, broadcast_text_bytes=limit)
+    assert not large.fits("business_emails") and large.fits("role_prefixes") and inp.lookups.fits("business_emails")
+
+    def found(lookups):
+        df = business_by_phone(business_by_email(rows, lookups), lookups)
+        return df.select("CustomerID", "EmailAddress", "MobilePhone", "Business1", "Business2").toPandas()
+
+    assert_same_rows(found(Lookups(inp.lookup_files, broadcast_text_bytes=0)), found(inp.lookups))

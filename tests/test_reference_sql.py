@@ -49,3 +49,9 @@ def test_job_matches_reference_sql(spark, sf_dir, duck, job, sql):
     got = job(spark, sf_dir).toPandas()
     expected = duck.sql(sql).to_arrow_table().to_pandas()
     assert_same_rows(got, expected)
+
+
+def test_yearly_spend_report_comes_in_order(spark, sf_dir, duck):
+    got = [(r.SalesCustomerID, r.year) for r in spend.yearly_spend_report(spark, sf_dir).collect()]
+    expected = duck.sql(f"SELECT SalesCustomerID, year FROM ({spend.YEARLY_SPEND_SQL}) ORDER BY SalesCustomerID NULLS FIRST, year").fetchall()
+    assert got == expected
