@@ -44,9 +44,8 @@ def features(text: str | None) -> np.ndarray:
     return np.flatnonzero(seen).astype(np.int32)
 
 
-def fit(texts: pd.Series, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weight of each bucket and the intercept, for labels 1 (toxic) and 0."""
-    found = [features(t) for t in texts]
+def fit(found: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weight of each bucket and the intercept, from the features of texts with labels 1 (toxic) and 0."""
     sizes = np.array([len(f) for f in found])
     places, starts = np.concatenate(found), np.concatenate([[0], np.cumsum(sizes)[:-1]])
     size, empty = 1 << BUCKET_BITS, sizes == 0
@@ -73,14 +72,19 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     # The chosen ids are few by FIT_ROWS, so only their texts leave the tasks that read them.
     sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"buckets": [features(t).tobytes() for t in batch["text"]], "toxic": batch["toxic"]})
+
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = list(batches)
         if sum(map(len, rows)):
             rows = pd.concat(rows)
-            weights, intercept = fit(rows["text"], rows["toxic"].to_numpy())
+            weights, intercept = fit([np.frombuffer(b, np.int32) for b in rows["buckets"]], rows["toxic"].to_numpy())
             yield pd.DataFrame({"weights": [weights.astype(np.float32).tobytes()], "intercept": [intercept]})
 
-    model = sample.repartition(1).mapInPandas(fitted, "weights binary, intercept double").collect()
+    # The task that fits gets bucket numbers, of which a text has a bounded number, not texts.
+    model = sample.mapInPandas(found, "buckets binary, toxic double").repartition(1).mapInPandas(fitted, "weights binary, intercept double").collect()
     if not model:
         return np.zeros(1 << BUCKET_BITS, np.float32), -np.inf
     return np.frombuffer(model[0].weights, np.float32), model[0].intercept
