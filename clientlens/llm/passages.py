@@ -107,13 +107,10 @@ def find(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         ),
         "runs",
     )
-    columns = ["row", "run", "doc_id", "start", "end", "n_words", "first_doc_id"]
-    parts = runs.select(*columns)
-    # A run never grows back into the copy in its own text that stays.
-    for side, edges in ((-1, runs.where("kept_place < low.place - 1").withColumn("edge", F.col("low"))), (1, runs.withColumn("edge", F.col("high")))):
-        parts = parts.unionByName(_grown(edges, first, cuts, side, total, scratch), allowMissingColumns=True)
+    grown = _grown(runs, first, cuts, total, scratch)
     return (
-        parts.groupBy("row", "run")
+        runs.select("row", "run", "doc_id", "start", "end", "n_words", "first_doc_id").unionByName(grown, allowMissingColumns=True)
+        .groupBy("row", "run")
         .agg(
             F.first("doc_id", ignorenulls=True).alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"),
             F.sum("n_words").alias("n_words"), F.first("first_doc_id", ignorenulls=True).alias("first_doc_id"),
@@ -123,26 +120,38 @@ def find(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
-def _grown(edges: DataFrame, first: DataFrame, cuts: DataFrame, side: int, total: int, scratch: Scratch) -> DataFrame:
-    """``row, run, n_words`` and the new ``start`` (side -1) or ``end`` (side 1) of runs whose
-    next unit on that side agrees in some words with the one beside the earliest copy."""
-    next_units = cuts.select("row", "place", "unit", F.col("start").alias("base"))
-    own = edges.select("row", "run", (F.col("edge.place") + side).alias("place"), F.col("edge.digest").alias("digest")).join(next_units, ["row", "place"])
-    theirs = scratch.write(
-        first.select("digest", "copies", F.col("first.row").alias("row"), (F.col("first.place") + side).alias("place"))
-        .join(next_units, ["row", "place"]).select("digest", "copies", F.col("unit").alias("other")),
-        "before" if side < 0 else "after",
+def _grown(runs: DataFrame, first: DataFrame, cuts: DataFrame, total: int, scratch: Scratch) -> DataFrame:
+    """``row, run, n_words`` and the new ``start`` or ``end`` of runs whose unit before or after
+    agrees in some words with the one beside the earliest copy."""
+
+    def beside(rows: DataFrame, at: str, digest: str, side: int) -> DataFrame:
+        # Side -1 is the unit before, 1 the one after; a key stands for a digest and a side.
+        return rows.withColumns({"place": F.col(at) + side, "side": F.lit(side), "key": F.xxhash64(digest, F.lit(side))}).select("row", "place", "side", "key", "run", "copies")
+
+    own = runs.withColumn("copies", F.lit(None).cast("long"))
+    theirs = first.select("digest", "copies", F.col("first.row").alias("row"), F.col("first.place").alias("at"), F.lit(None).cast("int").alias("run"))
+    ends = {-1: runs.select("low.digest"), 1: runs.select("high.digest")}
+    wanted = (
+        # A run never grows back into the copy in its own text that stays.
+        beside(own.where("kept_place < low.place - 1"), "low.place", "low.digest", -1)
+        .unionByName(beside(own, "high.place", "high.digest", 1))
+        .unionByName(beside(theirs.join(ends[-1], "digest", "left_semi"), "at", "digest", -1))
+        .unionByName(beside(theirs.join(ends[1], "digest", "left_semi"), "at", "digest", 1))
     )
-    bound = "start" if side < 0 else "end"
+    # The units' texts are dealt by place once for all four.
+    near = scratch.write(wanted.join(cuts.select("row", "place", "unit", F.col("start").alias("base")), ["row", "place"]), "near")
+    others = near.where("run is null").select("key", "copies", F.col("unit").alias("other"))
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = np.array([agreement(u, o, side) for u, o in zip(batch["unit"], batch["other"])], np.int64).reshape(-1, 2)
-            grown = batch[["row", "run"]].assign(n_words=found[:, 0], **{bound: batch["base"] + found[:, 1]})
-            yield grown[found[:, 0] > 0]
-
-    pairs = join_results(own.select("row", "run", "digest", "unit", "base"), theirs, "digest", hot_results(theirs, "copies", total))
-    return pairs.select("row", "run", "unit", "base", "other").mapInPandas(compared, f"row long, run int, n_words long, {bound} int")
+            found = np.array([agreement(u, o, s) for u, o, s in zip(batch["unit"], batch["other"], batch["side"])], np.int64).reshape(-1, 2)
+            bound = batch["base"] + found[:, 1]
+            grown = batch[["row", "run"]].assign(n_words=found[:, 0], start=bound.where(batch["side"] < 0), end=bound.where(batch["side"] > 0))
+            yield grown[found[:, 0] > 0].astype({"start": "Int64", "end": "Int64"})
+
+    mine = near.where("run is not null").select("key", "row", "run", "side", "unit", "base")
+    pairs = join_results(mine, others, "key", hot_results(others, "copies", total))
+    return pairs.select("row", "run", "side", "unit", "base", "other").mapInPandas(compared, "row long, run int, n_words long, start int, end int")
 
 
 def remove(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
