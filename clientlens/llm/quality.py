@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from clientlens.llm import words
 from clientlens.llm.tables import read
+from clientlens.operators.hot_keys import hot_results, join_results
 from clientlens.session import Scratch
 
 WINDOW = 5
@@ -87,37 +88,47 @@ def judge(docs: DataFrame, host: str = "source", max_line_share: float = 0.02, m
     """One row per row of ``docs(doc_id, text, host)``: its counts, ``base_failed``,
     ``kept``, and ``drop_lines``, the places (from 0) of lines to remove.
 
-    Null and empty texts have no words and fail. Null hosts count as one host. Rows
+    Of the documents with a shared line the one with the smallest doc_id keeps it, null
+    first. Null and empty texts have no words and fail. Null hosts count as one host. Rows
     that repeat a doc_id are judged each by itself. Other columns are ignored. An
     empty table gives an empty result.
     """
+    return _judged(docs, host, max_line_share, min_line_docs, min_left).drop("mark")
+
+
+def _judged(docs: DataFrame, host: str, max_line_share: float, min_line_docs: int, min_left: float) -> DataFrame:
+    """``judge`` with a hash of each text as ``mark``."""
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.concat([batch[["doc_id", "host"]].reset_index(drop=True), measure(batch["text"])], axis=1)
+            yield pd.concat([batch[["doc_id", "host", "mark"]].reset_index(drop=True), measure(batch["text"])], axis=1)
 
     scratch = Scratch(docs.sparkSession, "quality")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"{c} bigint" for c in COUNTS)
     texts = scratch.write(
-        docs.select("doc_id", F.col(host).cast("string").alias("host"), "text")
-        .mapInPandas(measured, f"doc_id {id_type}, host string, {counts}, {_LINES}")
-        .withColumns({"host": F.coalesce("host", F.lit("")), "row": F.monotonically_increasing_id()}),
+        docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("text").alias("mark"), "text")
+        .mapInPandas(measured, f"doc_id {id_type}, host string, mark long, {counts}, {_LINES}")
+        .withColumn("row", F.monotonically_increasing_id()),
         "texts",
     )
-    lines = texts.select(
-        "row", "host", F.posexplode(F.arrays_zip("line_hashes", "line_words", "line_new")).alias("place", "line")
-    ).select("row", "host", "place", F.col("line.line_hashes").alias("line"), F.col("line.line_words").alias("words"), F.col("line.line_new").alias("new")).where("words > 0")
+    line = F.posexplode(F.arrays_zip("line_hashes", "line_words", "line_new")).alias("place", "line")
+    # A key stands for a line of one host.
+    lines = texts.select("row", "doc_id", "host", line).where("line.line_words > 0").select(
+        F.xxhash64("host", "line.line_hashes").alias("key"), "host", "row", "doc_id", "place", F.col("line.line_words").alias("words"), F.col("line.line_new").alias("new")
+    )
     sizes = texts.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
-    frequent = (
-        lines.where("new").groupBy("host", "line").agg(F.count(F.lit(1)).alias("line_docs"), F.min("row").alias("first_row"))
+    frequent = scratch.write(
+        lines.where("new").groupBy("key", "host").agg(F.count(F.lit(1)).alias("line_docs"), F.min(F.struct("doc_id", "row"))["row"].alias("first_row"))
         .where(F.col("line_docs") >= min_line_docs)
         .join(sizes, "host")
         .where(F.col("line_docs") > max_line_share * F.col("host_docs"))
-        .select("host", "line", "first_row")
+        .select("key", "line_docs", "first_row"),
+        "frequent",
     )
+    total = frequent.agg(F.sum("line_docs")).first()[0] or 0
     lost = (
-        lines.join(frequent, ["host", "line"])
+        join_results(lines.select("key", "row", "place", "words"), frequent, "key", hot_results(frequent, "line_docs", total))
         .where(F.col("row") != F.col("first_row"))
         .groupBy("row")
         .agg(F.sum("words").alias("lost_words"), F.sort_array(F.collect_list("place")).alias("drop_lines"))
@@ -128,24 +139,23 @@ def judge(docs: DataFrame, host: str = "source", max_line_share: float = 0.02, m
         texts.drop("line_hashes", "line_words", "line_new").join(lost, "row", "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (left >= min_left * F.col("n_words")))
-        .select("doc_id", *COUNTS, "base_failed", "kept", F.coalesce("drop_lines", F.array().cast("array<int>")).alias("drop_lines"))
+        .select("mark", "doc_id", *COUNTS, "base_failed", "kept", F.coalesce("drop_lines", F.array().cast("array<int>")).alias("drop_lines"))
     )
 
 
-def keep_good(docs: DataFrame, **limits) -> DataFrame:
+def keep_good(docs: DataFrame, host: str = "source", max_line_share: float = 0.02, min_line_docs: int = SHARED_DOCS, min_left: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, without their boilerplate lines, in the
-    same columns. Rows that share a doc_id stay if one of them is kept, and lose only
-    lines that all of them lose."""
+    same columns. Of rows that share a doc_id, those with equal texts stay or go together,
+    and others each by itself."""
     verdicts = (
-        judge(docs, **limits).groupBy(F.col("doc_id").alias("judged_id"))
-        .agg(F.max("kept").alias("judged_kept"), F.min(F.struct(F.size("drop_lines"), "drop_lines"))["drop_lines"].alias("judged_lines"))
-        .where("judged_kept")
+        _judged(docs, host, max_line_share, min_line_docs, min_left).where("kept")
+        .groupBy(F.col("doc_id").alias("judged_id"), F.col("mark").alias("judged_mark"))
+        .agg(F.min(F.struct(F.size("drop_lines"), "drop_lines"))["drop_lines"].alias("judged_lines"))
     )
     rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("judged_lines", i)), "\n")
     text = F.when(F.size("judged_lines") > 0, rest).otherwise(F.col("text"))
-    return docs.join(verdicts, docs["doc_id"].eqNullSafe(F.col("judged_id"))).select(
-        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns]
-    )
+    same = docs["doc_id"].eqNullSafe(F.col("judged_id")) & (F.xxhash64(docs["text"]) == F.col("judged_mark"))
+    return docs.join(verdicts, same).select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

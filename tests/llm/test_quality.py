@@ -57,3 +57,19 @@ def test_one_share_decides_on_hosts_of_every_size(spark):
 
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_verdicts_do_not_depend_on_how_a_table_is_stored(spark, tmp_path):
+    line = "This line is on most pages of the site, so it is boilerplate."
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(20)) + (f"\n{line}" if i % 3 else ""), "a") for i in range(60)]
+    found = []
+    for name, order in (("up", rows), ("down", rows[::-1])):
+        spark.createDataFrame(order, "doc_id long, text string, source string").coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        found.append(sorted(map(tuple, quality.judge(spark.read.parquet(f"{tmp_path}/{name}")).collect())))
+    assert found[0] == found[1] and [r[0] for r in found[0] if r[-1]] == [i for i in range(2, 60) if i % 3]
+
+
+def test_rows_that_share_an_id_are_judged_each(spark):
+    good = " ".join(f"w{k}" for k in range(20))
+    docs = spark.createDataFrame([(1, good, "a"), (1, "too short", "a"), (1, good, "a"), (None, good + " x", "b"), (None, "", "b")], "doc_id long, text string, source string")
+    assert sorted(map(tuple, quality.keep_good(docs).collect()), key=repr) == sorted([(1, good, "a"), (1, good, "a"), (None, good + " x", "b")], key=repr)
