@@ -60,6 +60,11 @@ def _parser() -> argparse.ArgumentParser:
         sp.add_argument(f"--{run}-as-of", required=True, help=f"scoring date of the {run} run")
     sp.add_argument("--list-id", type=int, default=rules.MAIN_LIST_ID)
     sp.add_argument("--files", type=int)
+    sp = job("score-history", "write the affluence scores of every month as validity ranges", "customers", "sales", "lookups", "out")
+    sp.add_argument("--first-run", required=True, help="first scoring date, the first day of a month")
+    sp.add_argument("--last-run", required=True, help="last scoring date, the first day of a month")
+    sp.add_argument("--list-id", type=int, default=rules.MAIN_LIST_ID)
+    sp.add_argument("--files", type=int)
     sp = job("predict-top-spenders", "predict a year's top spenders from earlier sales", "sales", "out")
     sp.add_argument("--year", type=int, default=rules.THRESHOLD_YEAR)
     sp = job("sales-versions", "write each sale with the customer record version in force", "sales", "customers", "out")
@@ -115,6 +120,13 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.customers, args.sales, args.lookups, args.out, args.files, list_id=args.list_id,
             earlier=(args.earlier_year, args.earlier_as_of), later=(args.later_year, args.later_as_of),
         )
+    elif args.job == "score-history":
+        from clientlens.plans.history import run_score_history
+
+        run_score_history(
+            spark, args.customers, args.sales, args.lookups, args.out, args.files,
+            first_run=args.first_run, last_run=args.last_run, list_id=args.list_id,
+        )
     elif args.job == "predict-top-spenders":
         from clientlens.plans.prediction import run_predict_top_spenders
 

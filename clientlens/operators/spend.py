@@ -57,10 +57,14 @@ def spend_threshold(
     return threshold
 
 
-def purchase_score(max_spend, threshold: DataFrame):
+def score_against(max_spend, threshold):
     """1.0 at or above the threshold, else max_spend / threshold rounded half-even to 2 places."""
-    t = threshold.select("upper_threshold").scalar()
-    return F.when(max_spend >= t, F.lit(1.0)).otherwise(round_half_even_ratio(max_spend, t))
+    return F.when(max_spend >= threshold, F.lit(1.0)).otherwise(round_half_even_ratio(max_spend, threshold))
+
+
+def purchase_score(max_spend, threshold: DataFrame):
+    """``score_against`` the one value of the table ``threshold``."""
+    return score_against(max_spend, threshold.select("upper_threshold").scalar())
 
 
 def purchase_scores(peak: DataFrame, threshold: DataFrame) -> DataFrame:

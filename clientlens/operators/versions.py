@@ -54,27 +54,34 @@ def version_history(customers: DataFrame, columns=schemas.CUSTOMER_COLUMNS) -> D
     )
 
 
-def with_version_in_force(sales: DataFrame, customers: DataFrame, details=("CustomerListID", "Postcode", "State")) -> DataFrame:
-    """Sales with ``version`` and ``details`` of the customer record in force at each sale.
+def version_spans(customers: DataFrame, details) -> DataFrame:
+    """``CustomerID, version``, the columns ``details`` and the time ``_from`` .. ``_to`` in which
+    a version is in force, ``_to`` exclusive; null ends are open.
 
-    That is the last version modified by then (an unknown date counts as always), or the
-    first version for earlier sales; null when no customer matches. Each version becomes a
-    span of time and the spans of one customer never overlap, so a sale meets one of them
-    at most. The sales of a buyer with very many, such as a house account, are spread over
-    tasks, each with a copy of that buyer's versions.
+    A version is in force from its ModifiedDate (an unknown one counts as always) until the
+    next one's; the first also before. The spans of one customer never overlap.
     """
     versions = numbered_versions(customers)
-    first = F.col("version") == 1
-    spans = versions.select(
-        F.col("CustomerID").alias("_key"),
+    return versions.select(
+        "CustomerID",
         "version",
         *details,
-        F.when(~first, F.col("ModifiedDate")).alias("_from"),
+        F.when(F.col("version") > 1, F.col("ModifiedDate")).alias("_from"),
         F.col("valid_to").alias("_to"),
         "is_current",
-    ).where(F.col("is_current") | (F.col("_to").isNotNull() & (F.col("_from").isNull() | (F.col("_from") < F.col("_to")))))
+    ).where(F.col("is_current") | (F.col("_to").isNotNull() & (F.col("_from").isNull() | (F.col("_from") < F.col("_to"))))).drop("is_current")
+
+
+def with_version_in_force(sales: DataFrame, customers: DataFrame, details=("CustomerListID", "Postcode", "State")) -> DataFrame:
+    """Sales with ``version`` and ``details`` of the customer record in force at each sale.
+
+    A sale meets one span of ``version_spans`` at most; the columns are null when no customer
+    matches. The sales of a buyer with very many, such as a house account, are spread over
+    tasks, each with a copy of that buyer's versions.
+    """
+    spans = version_spans(customers, details).withColumnRenamed("CustomerID", "_key")
     at = F.col("transaction_datetime")
-    met = (F.col("_from").isNull() | (F.col("_from") <= at)) & (F.col("is_current") | (at < F.col("_to")))
+    met = (F.col("_from").isNull() | (F.col("_from") <= at)) & (F.col("_to").isNull() | (at < F.col("_to")))
     return left_join_spread(sales, spans, "SalesCustomerID", met=met).select(*sales.columns, "version", *details)
 
 
