@@ -65,6 +65,11 @@ def _parser() -> argparse.ArgumentParser:
     sp.add_argument("--last-run", required=True, help="last scoring date, the first day of a month")
     sp.add_argument("--list-id", type=int, default=rules.MAIN_LIST_ID)
     sp.add_argument("--files", type=int)
+    sp = job("score-people", "score each person once over all their accounts", "customers", "sales", "lookups", "out", "accounts")
+    sp.add_argument("--list-id", type=int, default=rules.MAIN_LIST_ID)
+    sp.add_argument("--as-of", default=rules.AS_OF)
+    sp.add_argument("--year", type=int, default=rules.THRESHOLD_YEAR)
+    sp.add_argument("--files", type=int)
     sp = job("predict-top-spenders", "predict a year's top spenders from earlier sales", "sales", "out")
     sp.add_argument("--year", type=int, default=rules.THRESHOLD_YEAR)
     sp = job("sales-versions", "write each sale with the customer record version in force", "sales", "customers", "out")
@@ -127,6 +132,13 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.customers, args.sales, args.lookups, args.out, args.files,
             first_run=args.first_run, last_run=args.last_run, list_id=args.list_id,
         )
+    elif args.job == "score-people":
+        from clientlens.plans.people import run_score_people
+
+        run_score_people(
+            spark, args.customers, args.sales, args.lookups, args.out, args.accounts, args.files,
+            list_id=args.list_id, as_of=args.as_of, year=args.year,
+        )
     elif args.job == "predict-top-spenders":
         from clientlens.plans.prediction import run_predict_top_spenders
 
