@@ -70,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     sp.add_argument("--as-of", default=rules.AS_OF)
     sp.add_argument("--year", type=int, default=rules.THRESHOLD_YEAR)
     sp.add_argument("--files", type=int)
+    sp = job("anonymous-scores", "write affluence scores that identify nobody", "customers", "sales", "lookups", "out")
+    sp.add_argument("--min-customers", type=int, default=10, help="customers who share gender, age group and area at least")
+    sp.add_argument("--files", type=int)
+    job("learn-names", "learn first-name genders from customers as a JSON lookup", "customers", "lookups", "out")
+    job("census-income", "build the census income lookup from published census tables", "tables", "out")
     sp = job("predict-top-spenders", "predict a year's top spenders from earlier sales", "sales", "out")
     sp.add_argument("--year", type=int, default=rules.THRESHOLD_YEAR)
     sp = job("sales-versions", "write each sale with the customer record version in force", "sales", "customers", "out")
@@ -139,6 +144,21 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.customers, args.sales, args.lookups, args.out, args.accounts, args.files,
             list_id=args.list_id, as_of=args.as_of, year=args.year,
         )
+    elif args.job == "anonymous-scores":
+        from clientlens.plans.sharing import run_anonymous_score_extract
+
+        withheld = run_anonymous_score_extract(
+            spark, args.customers, args.sales, args.lookups, args.out, args.min_customers, args.files
+        )
+        print(json.dumps({"withheld": withheld}))
+    elif args.job == "learn-names":
+        from clientlens.plans.lexicons import run_learn_first_name_genders
+
+        run_learn_first_name_genders(spark, args.customers, args.lookups, args.out)
+    elif args.job == "census-income":
+        from clientlens.plans.lexicons import write_census_income
+
+        write_census_income(spark.read.parquet(args.tables), args.out)
     elif args.job == "predict-top-spenders":
         from clientlens.plans.prediction import run_predict_top_spenders
 
