@@ -73,6 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     sp = job("anonymous-scores", "write affluence scores that identify nobody", "customers", "sales", "lookups", "out")
     sp.add_argument("--min-customers", type=int, default=10, help="customers who share gender, age group and area at least")
     sp.add_argument("--files", type=int)
+    sp = job("segments", "divide buyers into marketing segments", "customers", "sales", "lookups", "out")
+    sp.add_argument("--segments", type=int, default=5)
+    sp.add_argument("--as-of", required=True, help="date from which the days since the last purchase count")
+    sp.add_argument("--files", type=int)
     job("learn-names", "learn first-name genders from customers as a JSON lookup", "customers", "lookups", "out")
     job("census-income", "build the census income lookup from published census tables", "tables", "out")
     sp = job("predict-top-spenders", "predict a year's top spenders from earlier sales", "sales", "out")
@@ -151,6 +155,12 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.customers, args.sales, args.lookups, args.out, args.min_customers, args.files
         )
         print(json.dumps({"withheld": withheld}))
+    elif args.job == "segments":
+        from clientlens.plans.segments import run_segment_customers
+
+        run_segment_customers(
+            spark, args.customers, args.sales, args.lookups, args.out, args.segments, args.as_of, args.files
+        ).show()
     elif args.job == "learn-names":
         from clientlens.plans.lexicons import run_learn_first_name_genders
 
