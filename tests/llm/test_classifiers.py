@@ -1,5 +1,7 @@
 """Language and toxicity on held-out documents, and on odd rows."""
 
+import zlib
+
 import pytest
 
 from clientlens.llm import language, toxicity
@@ -27,6 +29,14 @@ def test_toxicity_ranks_held_out_documents(spark, corpus):
     assert sum(a > b for a in toxic for b in clean) > 0.95 * len(toxic) * len(clean)
 
 
+def test_held_out_documents_follow_the_checksum_of_their_id(spark):
+    folder = sample_dir("sf0.001")
+    ids = sorted(r.doc_id for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id").collect())
+    for job, held_out in ((language.document_languages, lambda crc: crc % 3 == 1), (toxicity.document_toxicity, lambda crc: crc % 5 == 0)):
+        found = sorted((r.doc_id, r.held_out) for r in job(spark, folder).collect())
+        assert found == [(i, held_out(zlib.crc32(str(i).encode()))) for i in ids]
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string").selectExpr("*", "1 score", "2 lang_pred")
     known = language.learn(spark.createDataFrame([("the and of", "en"), ("der die das", "de"), (None, "fr"), ("x", None)], "text string, lang string"))

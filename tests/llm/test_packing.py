@@ -1,12 +1,14 @@
 """Packed sequences: whole texts in gapless sequences, and few of them."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from clientlens.llm import packing
+from tests.conftest import sample_dir
 
 
 def check(rows, capacity):
@@ -48,3 +50,15 @@ def test_pieces_hold_whole_texts(spark):
             part = ids[at : at + 4096]
             expected[i, piece] = (at, len(part), part.tobytes())
     assert found == expected
+
+
+def test_checksums_of_packed_documents(spark):
+    folder = sample_dir("sf0.001")
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    expected = []
+    for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect():
+        ids = np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1], "<u4")
+        expected += [(r.doc_id, at // 4096, at, zlib.crc32(ids[at : at + 4096].tobytes())) for at in range(0, len(ids), 4096)]
+    rows = packing.packed_documents(spark, folder).collect()
+    assert sorted((r.doc_id, r.piece, r.start, r.ids_crc32) for r in rows) == sorted(expected)
+    check(rows, 4096)
