@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from clientlens.functions.text import clean_email
 
@@ -13,30 +15,24 @@ def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: ``column_name, rows, nulls, blanks, distinct_values``.
 
     Blanks are string values empty after removing spaces and tabs at both
-    ends. Distinct values are compared exactly.
+    ends. Distinct values are compared exactly. Each column is read and grouped
+    by itself, so a task holds values of one column and never whole rows.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs.append(F.count(c).alias(f"{f.name}__n"))
-        if isinstance(f.dataType, StringType):
-            blank = F.count_if(F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "") == "")
-        else:
-            blank = F.lit(0)
-        aggs.append(blank.cast("bigint").alias(f"{f.name}__b"))
-        aggs.append(F.count_distinct(c).alias(f"{f.name}__d"))
-    row = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col("_rows").alias("rows"),
-            (F.col("_rows") - F.col(f"{f.name}__n")).alias("nulls"),
-            F.col(f"{f.name}__b").alias("blanks"),
-            F.col(f"{f.name}__d").alias("distinct_values"),
-        )
-        for f in df.schema.fields
-    ]
-    return row.select(F.inline(F.array(*entries)))
+    return reduce(DataFrame.unionByName, [_profile_of(df, f) for f in df.schema.fields])
+
+
+def _profile_of(df: DataFrame, field: StructField) -> DataFrame:
+    value, n = F.col("value"), F.col("n")
+    blank = F.regexp_replace(value, r"^[ \t]+|[ \t]+$", "") == "" if isinstance(field.dataType, StringType) else F.lit(False)
+    rows_where = lambda condition: F.coalesce(F.sum(F.when(condition, n)), F.lit(0).cast("bigint"))
+    values = df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return values.agg(
+        F.lit(field.name).alias("column_name"),
+        rows_where(F.lit(True)).alias("rows"),
+        rows_where(value.isNull()).alias("nulls"),
+        rows_where(blank).alias("blanks"),
+        F.count(value).alias("distinct_values"),
+    )
 
 
 def duplicate_emails(customers: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import pandas as pd
 from pyspark.sql import functions as F
 
+from clientlens.operators.quality import column_profile
 from clientlens.plans import cleansing, quality, versions
 from clientlens.plans.versions import CustomerMaster
 from clientlens.sources.tables import read_customer_records
@@ -75,3 +76,12 @@ def test_duplicate_customer_groups(spark, sf_dir, duck):
         groups.setdefault(find(cid), []).append(cid)
     expected = [(c, min(g), len(g)) for g in groups.values() if len(g) >= 2 for c in g]
     assert_same_rows(got, pd.DataFrame(expected, columns=got.columns))
+
+
+def test_column_profile_groups_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([(1, " \t"), (1, "a"), (None, "A"), (2, None), (2, "a")], "k int, t string")
+    profile = column_profile(rows)
+    assert sorted(map(tuple, profile.collect())) == [("k", 5, 1, 0, 2), ("t", 5, 1, 1, 3)]
+    assert sorted(map(tuple, column_profile(rows.limit(0)).collect())) == [("k", 0, 0, 0, 0), ("t", 0, 0, 0, 0)]
+    # Expand would copy whole rows once for each column.
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
