@@ -11,13 +11,15 @@ emits the rest as they are. This bounds every task, the last one included.
 from __future__ import annotations
 
 import os
+import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,56 +33,81 @@ FAN_IN = 16
 PASSED_ON = 1000
 NEARLY_FULL = 0.995
 KNOWN_WORDS = 500_000
-TEXTS_AT_ONCE = 200
+CHARACTERS_AT_ONCE = 3_000_000
+#: ASCII signs that end a word of letters; an apostrophe may belong to what follows.
+SIGNS = string.punctuation.replace("'", "")
 
 _PIECES = "doc_id {}, piece int, start long, length long, ids binary"
 
 
+def groups(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts of about ``CHARACTERS_AT_ONCE``, or of one longer text."""
+    first = size = 0
+    for at, text in enumerate(texts):
+        size += len(text or "")
+        if size > CHARACTERS_AT_ONCE and at > first:
+            yield first, at
+            first, size = at, len(text or "")
+    if first < len(texts):
+        yield first, len(texts)
+
+
 class Words:
     """Token ids of texts as little-endian 32-bit integers, remembering frequent words.
 
     Texts may be cut at spaces and line breaks for this, which the tokenizer drops, and
-    words of letters from a last comma or full stop, as it never joins the two."""
+    words of letters from signs that follow them, as it never joins the two."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def ids(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Ids of each text; a null one has none."""
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
+        for at, end in groups(texts):
             # The tokenizer lower-cases sign by sign, which differs only for a last sigma.
-            group = [t or "" for t in texts[at : at + TEXTS_AT_ONCE]]
-            found = [(t if "Σ" in t else t.lower()).replace("\n", " ").split(" ") for t in group]
-            used = set(chain.from_iterable(found))
+            group = [(t if "Σ" in t else t.lower()).replace("\n", " ") if t else "" for t in texts[at:end]]
+            found = pc.split_pattern(pa.array(group, pa.large_string()), " ")
+            coded = found.flatten().dictionary_encode()
+            used, word = coded.dictionary.to_pylist(), coded.indices.to_numpy()
             if len(self.known) > KNOWN_WORDS:
                 self.known = {}
-            self._learn(used.difference(self.known))
-            here = dict(zip(used, map(self.known.__getitem__, used)))
-            for words in found:
-                yield b"".join(map(here.__getitem__, words))
+            self._learn(set(used).difference(self.known))
+            parts = [self.known[w] for w in used]
+            # Ids of the different words lie in one array, from which each place of a word takes its own.
+            ids, sizes = np.frombuffer(b"".join(parts), "<u4"), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+            starts, size = np.cumsum(sizes) - sizes, sizes[word]
+            ends = np.append(0, np.cumsum(size))
+            taken = ids[np.repeat(starts[word] - ends[:-1], size) + np.arange(ends[-1])].tobytes()
+            bounds = (4 * ends[found.offsets.to_numpy()]).tolist()
+            yield from (taken[a:b] for a, b in zip(bounds, bounds[1:]))
 
     def _learn(self, words: set[str]) -> None:
-        ended = {w: (w[:-1], w[-1]) for w in words if w[-1:] in (",", ".") and w[:-1].isalpha()}
+        ended = {w: core for w in words if not w.isalpha() and (core := w.rstrip(SIGNS)).isalpha()}
         new = words.difference(ended)
-        new.update(p for pair in ended.values() for p in pair if p not in self.known)
+        new.update(p for w, core in ended.items() for p in (core, w[len(core) :]) if p not in self.known)
         letters = {p for p in new if p.isalpha()}
         if letters and not self._learn_together(list(letters)):
             letters = set()
         rest = list(new.difference(letters))
         encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
         self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(rest, encoded))
-        self.known.update((word, self.known[core] + self.known[end]) for word, (core, end) in ended.items())
+        self.known.update((w, self.known[core] + self.known[w[len(core) :]]) for w, core in ended.items())
 
     def _learn_together(self, words: list[str]) -> bool:
-        """Encode words of letters in one call; false if the tokenizer cut any of them in two."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        places, ids = np.array(found.word_ids), np.array(found.ids, "<u4").tobytes()
-        cuts = [0, *(4 * (np.flatnonzero(np.diff(places)) + 1)).tolist(), len(ids)]
-        if len(cuts) != len(words) + 1:
+        """Encode words of letters in one call; false if the tokenizer cut any of them in two, or
+        has no tokens of its own for the ends of words."""
+        found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<u4")
+        cuts = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
+        if len(cuts) != len(words) + 1 or cuts[-1] != 4 * len(ids):
             return False
+        ids = ids.tobytes()
         self.known.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
         return True
 
@@ -99,9 +126,9 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
         words, end = words_of(tokenizer), np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             doc_ids, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
-            for first in range(0, len(texts), TEXTS_AT_ONCE):
+            for first, last in groups(texts):
                 rows = []
-                for place, ids in enumerate(words.ids(texts[first : first + TEXTS_AT_ONCE]), first):
+                for place, ids in enumerate(words.ids(texts[first:last]), first):
                     ids += end
                     for i, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at : at + 4 * capacity]

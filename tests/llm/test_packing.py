@@ -62,3 +62,13 @@ def test_checksums_of_packed_documents(spark):
     rows = packing.packed_documents(spark, folder).collect()
     assert sorted((r.doc_id, r.piece, r.start, r.ids_crc32) for r in rows) == sorted(expected)
     check(rows, 4096)
+
+
+def test_words_keep_their_ids_beside_signs(monkeypatch):
+    monkeypatch.setattr(packing, "CHARACTERS_AT_ONCE", 40)
+    texts = ["Stop!!! (Yes)... a,b. it's; don't' e= x_y_ ab̸", None, "", "long " * 30, "end?\n\nEnd.'s"]
+    assert list(packing.groups(texts)) == [(0, 1), (1, 3), (3, 4), (4, 5)]
+    words = packing.Words(packing.default_tokenizer())
+    expected = [words.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.ids(texts)] == expected
+    assert "stop" in words.known and "!!!" in words.known
