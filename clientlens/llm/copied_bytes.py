@@ -24,7 +24,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from clientlens.llm.run_index import RunIndex
 from clientlens.llm.tables import read
@@ -104,22 +103,50 @@ def _pieces_of(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     return found | {"key": (found["anchor"] ^ found["piece"] << 16 | _SIGN) & ~1}
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, anchor, piece`` of the different pieces of each document. If an earlier document of
-    the batch has a piece, its key takes the place of ``piece``, as a number below 0, and
-    ``anchor`` is one of its own."""
+def _anchors(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """The different pieces of each document, packed into one row for each ``group`` of anchors:
+    ``doc_id``, 32 bits of the ``anchor`` and the ``key``. If an earlier document of the batch has a
+    piece, its key says so, and ``anchor`` is one of its own."""
     for batch in batches:
         found = _pieces_of(*_bytes_of(batch["data"]))
         doc_id = batch["doc_id"].to_numpy()[found["text"]]
-        key, anchor, piece = found["key"], found["anchor"], found["piece"]
+        key, anchor = found["key"], found["anchor"].view(np.uint64)
         order = np.lexsort((doc_id, key))
         first = np.append(True, np.diff(key[order]) != 0)[: len(key)]
         new = first | np.append(True, np.diff(doc_id[order]) != 0)[: len(key)]
         later = order[new & ~first]
-        anchor[later], piece[later] = mix(key[later].astype(np.uint64) + doc_id[later].astype(np.uint64)).view(np.int64), key[later]
-        # In the order of the documents, rows of one lie together and compress well.
+        anchor[later] = mix(key[later].astype(np.uint64) + doc_id[later].astype(np.uint64))
+        key[later] |= 1
+        group = anchor % np.uint64(groups)
+        # In the order of the documents, ids that lie together compress well.
         rows = np.sort(order[new])
-        yield pa.RecordBatch.from_pydict({"doc_id": doc_id[rows], "anchor": anchor[rows], "piece": piece[rows]})
+        rows = rows[np.argsort(group[rows], kind="stable")]
+        starts = np.flatnonzero(np.append(True, np.diff(group[rows]) != 0)[: len(rows)])
+        parts = [rows[a:b] for a, b in zip(starts, np.append(starts[1:], len(rows)))]
+        short = (anchor >> np.uint64(32)).astype(np.uint32)
+        columns = {name: pa.array([_packed(values[p]) for p in parts], pa.binary()) for name, values in (("doc_id", doc_id), ("anchor", short), ("key", key))}
+        yield pa.RecordBatch.from_pydict({"group": group[rows[starts]].astype(np.int64), **columns})
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """First bytes of all numbers, then all second ones and so on: equal bytes lie together."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(v.as_buffer(), np.uint8).reshape(size, -1).T.ravel().view(kind) for v in column])
+
+
+def _repeated(group: pa.Table) -> pa.Table:
+    """``doc_id, key`` of pieces that an earlier document has, which the key then says, and of
+    different pieces that share an anchor over documents."""
+    doc_id, anchor, key = (_unpacked(group[c], kind) for c, kind in (("doc_id", np.int64), ("anchor", np.uint32), ("key", np.int64)))
+    same, alike = (np.unique(values, return_inverse=True)[1] for values in (key, anchor))
+    is_copy = (key & 1 > 0) | (_extremes(same, doc_id)[0][same] < doc_id)
+    (low, high), (one, other) = _extremes(alike, doc_id), _extremes(alike, key)
+    named = is_copy | ((low != high) & (one != other))[alike]
+    return pa.table({"doc_id": doc_id[named], "key": (key | is_copy)[named]})
 
 
 def _extremes(group: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -241,15 +268,11 @@ def find(docs: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
     keyed = docs.select(F.struct(*others).alias("item"), F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("mark"), F.col("text").cast("binary").alias("data"))
     groups = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
-    anchors = keyed.where("doc_id is not null").select("doc_id", "data").mapInArrow(_anchors, "doc_id long, anchor long, piece long")
-    # Frames of one window: all pieces with the anchor, and those of them that are equal.
-    alike = Window.partitionBy("anchor").orderBy("piece")
-    whole, equal = alike.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing), alike.rangeBetween(Window.currentRow, Window.currentRow)
-    key = F.when(F.col("piece") < 0, F.col("piece")).otherwise(F.col("anchor").bitwiseXOR(F.shiftleft("piece", 16)).bitwiseOR(F.lit(int(_SIGN))).bitwiseAND(F.lit(~1)))
-    is_copy = (F.col("piece") < 0) | (F.min("doc_id").over(equal) < F.col("doc_id"))
-    is_varied = (F.first("piece").over(whole) != F.last("piece").over(whole)) & (F.min("doc_id").over(whole) != F.max("doc_id").over(whole))
-    states = anchors.select("doc_id", key.alias("key"), is_copy.alias("is_copy"), is_varied.alias("is_varied")).where("is_copy or is_varied")
-    keys = states.groupBy("doc_id").agg(F.collect_list(F.col("key").bitwiseOR(F.col("is_copy").cast("long"))).alias("keys"))
+    anchors = keyed.where("doc_id is not null").select("doc_id", "data").mapInArrow(
+        lambda batches: _anchors(batches, groups), "group long, doc_id binary, anchor binary, key binary"
+    )
+    repeated = anchors.groupBy("group").applyInArrow(_repeated, "doc_id long, key long")
+    keys = repeated.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     cut = keyed.join(keys, "doc_id", "left").mapInArrow(_cut, "doc_id long, mark int, start int, size int, anchor long, piece binary")
     ranges = (
         cut.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(_compare, "doc_id long, mark int, start int, end int")

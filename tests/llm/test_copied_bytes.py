@@ -97,3 +97,15 @@ def test_rows_keep_their_columns(spark):
     assert left.schema.names == docs.schema.names
     assert {(r.doc_id, r.text, r.data) for r in left.collect()} == {(2, "b  b", 7), (1, copied, 8), (3, None, 9)}
     assert copied_bytes.remove(docs.limit(0)).count() == 0
+
+
+def test_hashes_of_pieces_travel_in_few_bytes():
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(97, 123, 3000, np.uint8).tobytes() for _ in range(200)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": np.arange(200) + 70_000, "data": texts})
+    rows = pa.Table.from_batches(copied_bytes._anchors(iter([batch]), 3))
+    keys = copied_bytes._unpacked(rows["key"], np.int64)
+    pieces = copied_bytes._pieces_of(np.frombuffer(b"".join(texts), np.uint8), 3000 * np.arange(201))
+    assert rows.num_rows == 3 and sorted(keys) == sorted(pieces["key"])
+    sent = sum(len(pa.compress(v.as_py(), "lz4_raw", asbytes=True)) for c in ("doc_id", "anchor", "key") for v in rows[c])
+    assert sent < 15 * len(keys)
