op1_embedding_near_dedup: bound all pairs of a tile with one product

Symptom: comparing the vectors of a tile took half of the job's CPU time, in Python.
Evidence: for each block of pairs the scales and errors were applied in several further passes, and pairs within a part were computed twice; Python used 886 CPU seconds per input GB on 51,282 vectors.
Fix: two further columns of the factors carry the scales, errors and threshold, so the matrix product gives the bound itself; within a part only one half of the pairs is computed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 322 -> 249 s, shuffle 0.25 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.11 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 105 -> 68 MB; at 6 GB of input CPU 5635 -> 1939 s, shuffle 12.44 -> 8.02 GB, spill 14.77 -> 4.93 GB, read 1.65 -> 1.08 GB, longest task 152 -> 68 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 0.6 GB of input CPU 316 -> 278 s, shuffle 0.27 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -8,9 +8,9 @@ change only how much work there is, never the result.
 
 Cells are cut into tiles of bounded size; two vectors meet in exactly one tile. There
 they are quantised to 8-bit integers, whose products bound each cosine rigorously from
-the vectors' own quantisation errors. Only pairs that may reach the threshold are
-computed again in double precision. A tile returns counts and the links that join
-groups, never all pairs.
+the vectors' own quantisation errors. One matrix product gives the bounds of all pairs,
+errors included. Only pairs that may reach the threshold are computed again in double
+precision. A tile returns counts and the links that join groups, never all pairs.
 """
 
 from __future__ import annotations
@@ -127,7 +127,7 @@ def compare(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
     if left.empty or right.empty:
         return pd.DataFrame({"vec_id": [], "n_links": [], "other": []}, dtype="int64")
     x, y = unit(np.stack(left["embedding"])), unit(np.stack(right["embedding"]))
-    (qx, sx, ex), (qy, sy, ey) = quantised(x), quantised(y)
+    bounds_x, bounds_y = bound_factors(x, y, threshold)
     ids = np.concatenate([left["vec_id"], right["vec_id"]])
     copies_x, copies_y = left["copies"].to_numpy(), right["copies"].to_numpy()
     n_x, n_y = np.zeros(len(x), np.int64), np.zeros(len(y), np.int64)
@@ -135,13 +135,10 @@ def compare(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
     if alike:
         groups[len(x) :] = groups[: len(x)]
     for at in range(0, len(x), _BLOCK):
-        block = slice(at, at + _BLOCK)
-        # x.y is at most the coded product plus |ex| |y| + |x - ex| |ey|, with |x| = |y| = 1.
-        bound = (qx[block] @ qy.T) * sx[block, None]
-        bound *= sy
-        bound += ex[block, None] + (1 + ex[block, None]) * ey
-        i, j = np.nonzero(bound >= threshold - 1e-5)
-        i += at
+        first_y = at if alike else 0
+        may_link = bounds_x[at : at + _BLOCK] @ bounds_y[first_y:].T >= 0
+        i, j = np.divmod(np.flatnonzero(may_link), may_link.shape[1])
+        i, j = i + at, j + first_y
         if alike:
             i, j = i[i < j], j[i < j]
         real = np.concatenate([np.einsum("nd,nd->n", x[i[k : k + 50_000]], y[j[k : k + 50_000]]) for k in range(0, len(i), 50_000)] or [np.zeros(0)]) >= threshold
@@ -159,14 +156,26 @@ def compare(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 
 def quantised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vectors as 8-bit integer codes, each vector's scale, and the length of its error.
-
-    The codes come in a float type that adds up their products exactly, for the sake
-    of fast matrix products."""
+    """Vectors as 8-bit integer codes, each vector's scale, and the length of its error."""
     scale = np.abs(x).max(axis=1) / 127
     codes = np.rint(x / scale[:, None]).astype(np.int8)
-    exact = np.float32 if 127 * 127 * x.shape[1] < 2**24 else np.float64
-    return codes.astype(exact), scale.astype(np.float32), np.linalg.norm(x - codes * scale[:, None], axis=1).astype(np.float32)
+    return codes, scale, np.linalg.norm(x - codes * scale[:, None], axis=1)
+
+
+def bound_factors(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows for ``x`` and ``y``, vectors of length 1, whose product is 0 or more for each pair
+    with a cosine of at least ``threshold``.
+
+    With errors ex and ey, x.y is at most the coded product plus ex + (1 + ex) ey. That sum less
+    the threshold, divided by both scales, is the product of the codes and two further columns.
+    """
+    (codes_x, scale_x, ex), (codes_y, scale_y, ey) = quantised(x), quantised(y)
+    # The product is in single precision, whose rounding grows with the number of columns.
+    least = threshold - 1e-5 - (x.shape[1] + 2) * 2.0**-21
+    return (
+        np.column_stack([codes_x, (ex - least) / scale_x, (1 + ex) / scale_x]).astype(np.float32),
+        np.column_stack([codes_y, 1 / scale_y, ey / scale_y]).astype(np.float32),
+    )
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,3 +37,16 @@ def test_groups_match_all_pairs(spark, monkeypatch, cell_rows, tile_rows):
 
 def test_empty_table(spark):
     assert embeddings.group(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("size", [3, 64, 1500])
+def test_bounds_keep_every_pair_at_the_threshold(size):
+    rng = np.random.default_rng(5)
+    x = embeddings.unit(rng.normal(size=(200, size)))
+    aside = rng.normal(size=x.shape)
+    aside = embeddings.unit(aside - (aside * x).sum(axis=1)[:, None] * x)
+    y = 0.9 * x + np.sqrt(1 - 0.9**2) * aside
+    factors_x, factors_y = embeddings.bound_factors(x, y, 0.9)
+    assert ((factors_x @ factors_y.T >= 0) | (x @ y.T < 0.9 - 1e-9)).all()
+    factors_x, factors_y = embeddings.bound_factors(x, -x, 0.9)
+    assert not (np.diag(factors_x @ factors_y.T) >= 0).any()
