op1_embedding_near_dedup: find each row's class without moving its vector

Symptom: the job shuffled six times its input, and the last join alone took a fifth of its CPU time.
Evidence: rows found their class by a sort-merge join on whole vectors, single-precision vectors travelled as doubles, and every copy of a vector went through Python and back, once more just to count them; 802 JVM and 515 Python CPU seconds per input GB, 134 MB shuffled for 51,282 vectors.
Fix: the join uses a 64-bit digest, and the vectors too only if two different ones share a digest; single-precision vectors stay as they are; Python returns only the cells of a vector.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 322 -> 249 s, shuffle 0.25 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.11 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 105 -> 68 MB; at 6 GB of input CPU 5635 -> 1939 s, shuffle 12.44 -> 8.02 GB, spill 14.77 -> 4.93 GB, read 1.65 -> 1.08 GB, longest task 152 -> 68 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 0.6 GB of input CPU 316 -> 278 s, shuffle 0.27 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -15,11 +15,9 @@ precision. A tile returns counts and the links that join groups, never all pairs
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientlens.llm.tables import read
@@ -42,13 +40,18 @@ def group(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     without a vec_id. Other columns are ignored.
     """
     scratch = Scratch(vectors.sparkSession, "embeddings")
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = F.coalesce(sound & F.col("vec_id").isNotNull(), F.lit(False))
     classes = scratch.write(
-        vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "classes"
+        vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("digest", digest("embedding")), "classes"
     )
-    cells = min(MAX_CELLS, -(-classes.count() // CELL_ROWS))
+    sizes = classes.agg(F.count(F.lit(1)).alias("classes"), F.count_distinct("digest").alias("digests")).first()
+    # Rows find their class by its digest alone, unless two classes share one.
+    key = ["digest"] if sizes.digests == sizes.classes else ["digest", "embedding"]
+    cells = min(MAX_CELLS, -(-sizes.classes // CELL_ROWS))
     sample = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(cells).select("embedding").collect() if cells else []
     pivots: dict[int, list] = {}
     for row in sample:
@@ -57,19 +60,23 @@ def group(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     counts = found.where("other is null").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = link_components(found.where("other is not null").select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     linked = classes.join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
-        "embedding",
+        *key,
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
     )
-    alone = vectors.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return (
-        vectors.where(usable).join(linked, "embedding").select("vec_id", "n_links", "component_id").unionByName(alone)
-        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
-    )
+    rows = vectors.select("vec_id", "embedding", F.when(usable, digest("embedding")).alias("digest"))
+    return rows.join(linked, key, "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+    ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def digest(embedding: str) -> Column:
+    return F.xxhash64(embedding)
 
 
 def unit(x: np.ndarray) -> np.ndarray:
-    """Rows scaled to length 1, by way of their largest component so that no square overflows."""
+    """Rows scaled to length 1 in double precision, by way of their largest component so that no square overflows."""
+    x = x.astype(float)
     x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
@@ -77,25 +84,24 @@ def unit(x: np.ndarray) -> np.ndarray:
 def _tiles(classes: DataFrame, pivots: dict[int, np.ndarray], threshold: float) -> DataFrame:
     reach = np.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
 
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sizes = batch["embedding"].map(len)
-            for size, rows in batch.groupby(sizes):
-                x = unit(np.stack(rows["embedding"]))
-                centres = pivots.get(size, np.zeros((1, size)))
-                near = x @ centres.T
-                home = near.argmax(axis=1)
-                gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) <= 64 else np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-                visits = near[np.arange(len(x)), home][:, None] - near <= reach * gaps[home] + 1e-7
-                visits &= np.arange(len(centres))[None] >= home[:, None]
-                row, cell = np.nonzero(visits)
-                out = rows.iloc[row][["vec_id", "copies", "embedding"]]
-                yield out.assign(size=size, cell=cell, visitor=home[row] != cell)
-
-    at_home = placed_rows = classes.select("vec_id", "copies", "embedding").mapInPandas(
-        placed, "vec_id long, copies long, embedding array<double>, size int, cell int, visitor boolean"
-    )
-    parts = at_home.groupBy("size", "cell").agg(
+    def cells(embeddings: pd.Series) -> pd.Series:
+        """The cells that each vector lies in or visits, its own first."""
+        found = pd.Series(index=embeddings.index, dtype=object)
+        for size, rows in embeddings.groupby(embeddings.map(len)):
+            x = unit(np.stack(rows))
+            centres = pivots.get(size, np.zeros((1, size)))
+            near = x @ centres.T
+            home = near.argmax(axis=1)
+            gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) <= 64 else np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+            visits = near[np.arange(len(x)), home][:, None] - near <= reach * gaps[home] + 1e-7
+            visits &= np.arange(len(centres))[None] >= home[:, None]
+            found[rows.index] = pd.Series(np.split(np.nonzero(visits)[1], visits.sum(axis=1).cumsum()[:-1]), rows.index)
+        return found
+
+    placed_rows = classes.select(
+        "vec_id", "copies", "embedding", F.size("embedding").alias("size"), F.posexplode(F.pandas_udf(cells, "array<int>")("embedding")).alias("at", "cell")
+    ).withColumn("visitor", F.col("at") > 0)
+    parts = placed_rows.groupBy("size", "cell").agg(
         F.ceil(F.count_if(~F.col("visitor")) / TILE_ROWS).cast("int").alias("home_parts"),
         F.ceil(F.count_if("visitor") / TILE_ROWS).cast("int").alias("visitor_parts"),
     ).where("home_parts > 0")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clientlens.llm import embeddings
 
@@ -39,6 +40,31 @@ def test_empty_table(spark):
     assert embeddings.group(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def result(frame):
+    return sorted(((r.vec_id, r.n_links, r.component_id, r.kept) for r in embeddings.group(frame).collect()), key=str)
+
+
+VECTORS = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, -1.0]), (3, [0.1, -1.0]), (4, [-1.0, 0.0]), (5, [-1.0, -0.0]), (None, [1.0, 0.0]), (None, None), (6, None)]
+#: Rows that share an id share the links of all its vectors.
+GROUPED = [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (3, 1, 3, True), (4, 1, 4, True), (5, 1, 4, False), (6, 0, 6, True), (None, 0, None, True), (None, 0, None, True)]
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_repeated_and_missing_ids(spark, kind):
+    assert result(spark.createDataFrame(VECTORS, f"vec_id long, embedding array<{kind}>")) == GROUPED
+
+
+def test_vectors_with_one_digest_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "digest", lambda c: F.size(c).cast("long"))
+    assert result(spark.createDataFrame(VECTORS, "vec_id long, embedding array<float>")) == GROUPED
+
+
+def test_rows_find_their_class_without_moving_vectors(spark):
+    plan = embeddings.group(spark.createDataFrame(VECTORS, "vec_id long, embedding array<float>"))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan
+    assert not [line for line in plan.splitlines() if "Join" in line and "embedding" in line]
+
+
 @pytest.mark.parametrize("size", [3, 64, 1500])
 def test_bounds_keep_every_pair_at_the_threshold(size):
     rng = np.random.default_rng(5)
