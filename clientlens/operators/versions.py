sales_with_customer_version: stop shuffling records and sales repeatedly

Symptom: the job shuffled three and a half times as much as it read.
Evidence: whole customer records were shuffled once to drop repeated rows and again to number versions (83 and 80 MB), and sales were deduplicated a second time only to find buyers with very many sales (40 MB).
Fix: records are dealt by customer once and numbered by dense rank, which passes over repeated rows; frequent buyers are found from counts of the sales as they arrive.
Effect: at 1 GB of input CPU 678 -> 551 s, shuffle 4.05 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.03 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 2643 -> 1834 s, shuffle 24.60 -> 17.03 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 6.13 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 650 -> 458 s, shuffle 3.99 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.00 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -36,15 +36,20 @@ def latest_versions(customers: DataFrame, columns=schemas.CUSTOMER_COLUMNS) -> D
 
 def numbered_versions(customers: DataFrame, columns=schemas.CUSTOMER_COLUMNS) -> DataFrame:
     """Every distinct version of each customer with all its columns, ``version`` (from 1, oldest
-    first), ``valid_to`` (the next version's ModifiedDate) and ``is_current``."""
-    versions = customers.where(F.col("CustomerID").isNotNull()).select(*columns).distinct()
+    first), ``valid_to`` (the next version's ModifiedDate) and ``is_current``.
+
+    Rows are sorted by customer once; of equal ones, which then lie side by side, the last is kept.
+    """
+    rows = customers.where(F.col("CustomerID").isNotNull()).select(*columns)
     w = Window.partitionBy("CustomerID").orderBy(F.col("ModifiedDate").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in columns])
-    return versions.select(
+    rows_so_far = F.count(F.lit(1)).over(w)  # with all that equal the row
+    return rows.select(
         "*",
-        F.row_number().over(w).cast("int").alias("version"),
+        F.dense_rank().over(w).cast("int").alias("version"),
         F.lead("ModifiedDate").over(w).alias("valid_to"),
         F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
-    )
+        (F.row_number().over(w) == rows_so_far).alias("_last"),
+    ).where("_last").drop("_last")
 
 
 def version_history(customers: DataFrame, columns=schemas.CUSTOMER_COLUMNS) -> DataFrame:
@@ -72,17 +77,20 @@ def version_spans(customers: DataFrame, details) -> DataFrame:
     ).where(F.col("is_current") | (F.col("_to").isNotNull() & (F.col("_from").isNull() | (F.col("_from") < F.col("_to"))))).drop("is_current")
 
 
-def with_version_in_force(sales: DataFrame, customers: DataFrame, details=("CustomerListID", "Postcode", "State")) -> DataFrame:
+def with_version_in_force(
+    sales: DataFrame, customers: DataFrame, details=("CustomerListID", "Postcode", "State"), counts: DataFrame | None = None
+) -> DataFrame:
     """Sales with ``version`` and ``details`` of the customer record in force at each sale.
 
     A sale meets one span of ``version_spans`` at most; the columns are null when no customer
     matches. The sales of a buyer with very many, such as a house account, are spread over
-    tasks, each with a copy of that buyer's versions.
+    tasks, each with a copy of that buyer's versions. ``counts`` are the ``key_counts`` of the
+    buyers, if known; those of sales with re-sent copies will do.
     """
     spans = version_spans(customers, details).withColumnRenamed("CustomerID", "_key")
     at = F.col("transaction_datetime")
     met = (F.col("_from").isNull() | (F.col("_from") <= at)) & (F.col("_to").isNull() | (at < F.col("_to")))
-    return left_join_spread(sales, spans, "SalesCustomerID", met=met).select(*sales.columns, "version", *details)
+    return left_join_spread(sales, spans, "SalesCustomerID", counts, met).select(*sales.columns, "version", *details)
 
 
 def merge_versions(master: DataFrame, batch: DataFrame, columns=schemas.CUSTOMER_COLUMNS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientlens import schemas
+from clientlens.operators.hot_keys import key_counts
 from clientlens.operators.spend import dedupe_sales
 from clientlens.operators.versions import latest_versions, merge_versions, version_history, with_version_in_force
 from clientlens.plans.inputs import Inputs
@@ -28,7 +29,8 @@ SALES_WITH_VERSION_COLUMNS = ["transaction_id", "SalesCustomerID", "transaction_
 
 
 def sales_with_version(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    return with_version_in_force(dedupe_sales(sales.select(*SALES_WITH_VERSION_COLUMNS)).drop("copies"), customers)
+    sales = sales.select(*SALES_WITH_VERSION_COLUMNS)
+    return with_version_in_force(dedupe_sales(sales).drop("copies"), customers, counts=key_counts(sales, "SalesCustomerID"))
 
 
 def sales_with_customer_version(spark: SparkSession, root: str) -> DataFrame:

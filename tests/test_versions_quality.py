@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from clientlens import schemas
 from clientlens.operators.quality import column_profile
+from clientlens.operators.versions import numbered_versions
 from clientlens.plans import cleansing, quality, versions
 from clientlens.plans.versions import CustomerMaster
 from clientlens.sources.tables import read_customer_records
@@ -46,6 +49,28 @@ def test_small_batch_rewrites_only_its_buckets(spark, sf_dir):
     assert after.count() == before.count() and after.exceptAll(before).collect() == one.collect()
 
 
+def test_versions_of_repeated_rows_are_numbered_once(spark):
+    day = lambda n: n and datetime.datetime(2017, 1, n)
+    records = [(1, "a", 2), (1, None, 2), (1, "b", None), (1, "a", 2), (1, "a", 3), (1, "a", 2), (2, None, None), (2, None, None), (None, "a", 1), (1, "a", 3)]
+    rows = [tuple({"CustomerID": i, "City": city, "ModifiedDate": day(n)}.get(c) for c in schemas.CUSTOMER_COLUMNS) for i, city, n in records]
+    numbered = numbered_versions(spark.createDataFrame(rows, schemas.CUSTOMER_RECORDS))
+    found = sorted((r.CustomerID, r.version, r.City, r.ModifiedDate, r.valid_to, r.is_current) for r in numbered.collect())
+    assert found == [
+        (1, 1, "b", None, day(2), False),
+        (1, 2, None, day(2), day(2), False),
+        (1, 3, "a", day(2), day(3), False),
+        (1, 4, "a", day(3), None, True),
+        (2, 1, None, None, None, True),
+    ]
+    # Whole records are dealt to tasks once only.
+    assert numbered._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 0
+
+
+def test_sales_are_deduplicated_once(spark, sf_dir):
+    plan = versions.sales_with_customer_version(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(transaction_id") == 1
+
+
 def test_duplicate_customer_groups(spark, sf_dir, duck):
     got = quality.duplicate_customer_groups(spark, sf_dir).toPandas()
     rows = duck.sql(
