@@ -93,7 +93,7 @@ def gender_from_first_name(
     lexicon: DataFrame | None = None, rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: gender from the longest known name or nickname in ``col``. The distinct
-    values are read from ``rows`` if given: the same rows, before other joins."""
+    values are read from ``rows`` if given: the same rows before other joins, or more rows."""
     lexicon = lexicon if lexicon is not None else name_lexicon(lookups.names, lookups.nicknames)
     counts = key_counts(df if rows is None else rows, col)
     return _join_back(df, counts, first_name_genders(counts, lexicon, lookups, out), col)
@@ -146,10 +146,11 @@ def resolve_gender(df: DataFrame, out: str = "Gender", drop: bool = True) -> Dat
     return df.drop("Gender_Title", "Gender_Name", "Gender_Email") if drop else df
 
 
-def infer_gender(df: DataFrame, lookups: Lookups, out: str = "Gender") -> DataFrame:
-    """Title, first-name and email gender of cleaned contact columns, resolved into ``out``."""
+def infer_gender(df: DataFrame, lookups: Lookups, out: str = "Gender", rows: DataFrame | None = None) -> DataFrame:
+    """Title, first-name and email gender of cleaned contact columns, resolved into ``out``;
+    ``rows`` as in ``gender_from_first_name``."""
     lexicon = name_lexicon(lookups.names, lookups.nicknames)
-    rows = df
+    rows = df if rows is None else rows
     df = gender_from_title(df, lookups)
     df = gender_from_first_name(df, lookups, lexicon=lexicon, rows=rows)
     df = gender_from_email(df, lookups, lexicon=lexicon, rows=rows)

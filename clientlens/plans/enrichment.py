@@ -22,17 +22,24 @@ from clientlens.sources.lookups import Lookups
 from clientlens.sources.sinks import write_parquet
 
 
-def enrich(customers: DataFrame, lookups: Lookups, list_id: int = rules.MAIN_LIST_ID, as_of=rules.AS_OF) -> DataFrame:
-    """Enriched rows of date-parsed customer records, one per kept input row."""
+def enrich(
+    customers: DataFrame, lookups: Lookups, list_id: int = rules.MAIN_LIST_ID, as_of=rules.AS_OF, source: DataFrame | None = None
+) -> DataFrame:
+    """Enriched rows of date-parsed customer records, one per kept input row. If the records were
+    selected from a ``source`` at some cost, gender inference takes its names and addresses from there."""
     df = main_list(customers, list_id).select(*schemas.CONTACT_COLUMNS)
-    return enrich_rows(df, lookups, as_of)
+    values = None if source is None else main_list(source, list_id).select(*schemas.CONTACT_COLUMNS)
+    return enrich_rows(df, lookups, as_of, values=values)
 
 
-def enrich_rows(df: DataFrame, lookups: Lookups, as_of=rules.AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Enrich already filtered, date-parsed contact rows; columns named in ``keep`` pass through."""
+def enrich_rows(
+    df: DataFrame, lookups: Lookups, as_of=rules.AS_OF, keep: tuple[str, ...] = (), values: DataFrame | None = None
+) -> DataFrame:
+    """Enrich already filtered, date-parsed contact rows; columns named in ``keep`` pass through.
+    ``values`` are rows that hold at least the names and addresses of these, if others than these."""
     df = cleanse_contacts(df)
     df = df.withColumn("Age", age_in_years("DateOfBirth", as_of))
-    df = gender.infer_gender(df, lookups)
+    df = gender.infer_gender(df, lookups, rows=None if values is None else cleanse_contacts(values))
     df = with_email_parts(df)
     df = classify.role_email_type(df, lookups)
     df = classify.tester_flag(df, lookups)
@@ -70,12 +77,24 @@ def tester_review(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_latest_customers(spark: SparkSession, root: str, list_id: int = rules.MAIN_LIST_ID, as_of=rules.AS_OF) -> DataFrame:
-    """Enrichment of each customer's latest version, when that version is on the list."""
+    """Enrichment of each customer's latest version, when that version is on the list.
+
+    The latest versions take a shuffle of all records, so only the enriched rows themselves are
+    made from them.
+    """
     from clientlens.sources.tables import parse_customer_dates
 
     inp = Inputs(spark, root)
-    latest = parse_customer_dates(latest_versions(inp.raw_customers))
-    return enrich(latest, inp.lookups, list_id, as_of)
+    # Versions that tie on the columns up to the last contact column have the same contact data.
+    last = max(map(schemas.CUSTOMER_COLUMNS.index, schemas.CONTACT_COLUMNS))
+    columns = schemas.CUSTOMER_COLUMNS[: last + 1]
+    # A version on another list only shows that older ones are outdated. Its list, which comes before
+    # the contact data in the order of versions, already tells it apart from those on this list.
+    on_list = F.col("CustomerListID") == list_id
+    contact_data = columns[columns.index("CustomerListID") + 1 :]
+    versions = inp.raw_customers.withColumns({c: F.when(on_list, F.col(c)) for c in contact_data})
+    latest = parse_customer_dates(latest_versions(versions, columns))
+    return enrich(latest, inp.lookups, list_id, as_of, source=inp.customers)
 
 
 def business_type_counts(spark: SparkSession, root: str) -> DataFrame:

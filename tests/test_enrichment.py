@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
+import itertools
 from collections import Counter
 
 import pandas as pd
 import pytest
 
 from clientlens import schemas
+from clientlens.operators.versions import latest_versions
 from clientlens.plans import cleansing, enrichment
+from clientlens.plans.inputs import Inputs
+from clientlens.sources.tables import parse_customer_dates
 from tests import brute
 from tests.helpers import assert_same_rows
 
@@ -55,6 +60,30 @@ def test_enrich_latest_customers(spark, sf_dir, duck, lex):
     assert got["CustomerID"].is_unique
 
 
+def test_latest_version_among_ties_and_other_lists(spark, sf_dir, tmp_path):
+    # Made-up customers: every pair of these versions, some of them alike in date, list or name.
+    days = [None, datetime.datetime(2017, 1, 1), datetime.datetime(2017, 1, 2)]
+    kinds = list(itertools.product([None, 1, 2, 3], [None, "Anna", "Mary-Jane"], days))
+    pairs = enumerate(itertools.combinations_with_replacement(kinds, 2))
+    versions = [(i, *kind) for i, pair in pairs for kind in pair] + [(None, 2, "Anna", days[1])]
+    rows = [
+        tuple({"CustomerID": i, "CustomerListID": n, "FirstName": name, "City": name and name[::-1], "ModifiedDate": day}.get(c) for c in schemas.CUSTOMER_COLUMNS)
+        for i, n, name, day in versions
+    ]
+    spark.createDataFrame(rows, schemas.CUSTOMER_RECORDS).write.parquet(f"{tmp_path}/customer_records.parquet")
+    Inputs(spark, sf_dir).lookup_files.write.parquet(f"{tmp_path}/lookup_files.parquet")
+    inp = Inputs(spark, str(tmp_path))
+    whole = enrichment.enrich(parse_customer_dates(latest_versions(inp.raw_customers)), inp.lookups)
+    got = enrichment.enrich_latest_customers(spark, str(tmp_path))
+    assert_same_rows(got.toPandas(), whole.toPandas())
+
+
+def test_latest_versions_are_shuffled_and_read_once(spark, sf_dir):
+    plan = enrichment.enrich_latest_customers(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(CustomerID") == 1
+    assert "CountryName" not in plan
+
+
 def test_tester_review_and_counts(spark, sf_dir, duck, lex):
     expected = expected_enriched(duck, lex, "SELECT * FROM customer_records")
     review = enrichment.tester_review(spark, sf_dir).toPandas()
